@@ -193,8 +193,8 @@ def training_matrix(spark: SparkSession, design: DataFrame, experiment: str, sto
                     cross_validate: bool = True, parallelism: int = 8) -> DataFrame:
     """Fit every (target, family), validate on the holdout, save the model and record the run.
 
-    Appends to ``store/runs`` (one row per target and family) and ``store/predictions``
-    (holdout rows); models go to ``store/models/<experiment>/<target>/<family>``, refitted
+    Appends to ``store/runs`` (one row per target and family) and writes holdout rows to
+    ``store/predictions`` partitioned by experiment, target and family; models go to ``store/models/<experiment>/<target>/<family>``, refitted
     on all training rows. Returns the run rows.
     """
     params = params or {}
@@ -214,10 +214,10 @@ def training_matrix(spark: SparkSession, design: DataFrame, experiment: str, sto
         model.write().overwrite().save(path)
         pred = predict(model, hold.where(F.col(target).isNotNull()), target,
                        ["row_id", F.col(target).alias("actual")])
-        pred = pred.select(F.lit(experiment).alias("experiment"), F.lit(target).alias("target"),
-                           F.lit(family).alias("family"), "row_id", "actual", "predicted")
-        pred.write.mode("append").parquet(f"{store.rstrip('/')}/predictions")
-        m = _metrics(pred, ["experiment"]).first()
+        # one folder per run: concurrent fits never share a write, and a re-run replaces its own rows
+        pred.select("row_id", "actual", "predicted").write.mode("overwrite").parquet(
+            f"{store.rstrip('/')}/predictions/experiment={experiment}/target={target}/family={family}")
+        m = _metrics(pred.withColumn("experiment", F.lit(experiment)), ["experiment"]).first()
         return (experiment, target, family, cv[0], cv[1], m["rmse"] if m else None, m["mae"] if m else None,
                 m["r2"] if m else None, path)
 
@@ -232,6 +232,12 @@ def read_registry(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(f"{store.rstrip('/')}/runs")
 
 
+def read_predictions(spark: SparkSession, store: str) -> DataFrame:
+    """The long predictions table (experiment, target, family, row_id, actual, predicted)."""
+    return spark.read.parquet(f"{store.rstrip('/')}/predictions").select(
+        "experiment", "target", "family", "row_id", "actual", "predicted")
+
+
 def best_model_lookup(registry: DataFrame) -> DataFrame:
     """Per target, the run with the smallest validation RMSE (ties: family, then experiment)."""
     best = (registry.where(F.col("val_rmse").isNotNull()).groupBy("target")

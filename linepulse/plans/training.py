@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.models import design as dsg
+from linepulse.models import explain
 from linepulse.models import families as fam
 from linepulse.models import training as tr
 from linepulse.operators import prepare
@@ -107,3 +108,52 @@ def multi_target_scoring(spark: SparkSession, root: str) -> DataFrame:
     scored = tr.score(rows, models)
     return scored.select("plan_id", "position",
                          *[(F.col(t) * 100.0).alias(f"{t}_pct") for t in dsg.RATIO_TARGETS], "apt_h", "pbt_h")
+
+
+def _explained(spark: SparkSession, root: str, target: str = "oee"):
+    jobs = ModelJobs(spark, root)
+    best = tr.best_model_lookup(tr.read_registry(spark, jobs.model_store())).where(F.col("target") == target)
+    model = tr.load_best_models(best)[target]
+    design, names = jobs.design_and_names
+    background = explain.background_sample(design.where(~F.col("is_holdout")))
+    return explain.shapley_values(model, design.where(F.col("is_holdout")), background, names)
+
+
+def shapley_values(spark: SparkSession, root: str) -> DataFrame:
+    """Contributions of each input to each holdout OEE prediction of the best saved model."""
+    return _explained(spark, root)
+
+
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    return explain.feature_importance(_explained(spark, root))
+
+
+# settings of the experiment sweep, each varying one thing from the base experiment
+# (holdout 10 %, z-scored inputs, library defaults): the holdout ratio, no scaling, a tuned ridge penalty
+SWEEP_RATIOS = (0.30, 0.25, 0.20, 0.15, 0.10, 0.05)
+SWEEP_FAMILIES = ("linear", "ridge", "tree")
+
+
+def experiment_sweep(spark: SparkSession, root: str, families=SWEEP_FAMILIES, cross_validate: bool = False) -> DataFrame:
+    """Training-matrix runs for each setting, one setting varied at a time, as one runs table."""
+    jobs = ModelJobs(spark, root)
+    store = fresh_dir(spark, "sweep-store")
+    identity = {c: (0.0, 1.0) for c in prepare.NUMERIC_FEATURES}
+    settings = [(f"holdout_{int(r * 100):02d}", r, jobs.stats, None) for r in SWEEP_RATIOS]
+    settings.append(("unscaled", prepare.HOLDOUT_RATIO, identity, None))
+    settings.append(("tuned", prepare.HOLDOUT_RATIO, jobs.stats, "tuned"))
+    runs = []
+    for name, ratio, stats, tuning in settings:
+        split = prepare.holdout_split(jobs.training, ratio=ratio)
+        design, _ = dsg.design_table(jobs.encoded, split, prepare.fold_assignment(split), stats, jobs.lines)
+        design = cut_lineage(design)
+        params = {}
+        if tuning:
+            best = tr.grid_search(spark, design, targets=["oee"]).where(F.col("is_best")).first()
+            params = {"ridge": {"alpha": best["alpha"]}}
+        runs.append(tr.training_matrix(spark, design, name, store, families=families, params=params,
+                                       cross_validate=cross_validate))
+    out = runs[0]
+    for r in runs[1:]:
+        out = out.unionByName(r)
+    return out
