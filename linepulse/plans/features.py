@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from linepulse.operators import changeover as co
 from linepulse.operators import prepare, statistics
 from linepulse.plans.orders import OrderJobs
+from linepulse.session import cut_lineage
 
 
 class FeatureJobs(OrderJobs):
@@ -36,8 +37,9 @@ class FeatureJobs(OrderJobs):
 
     @cached_property
     def training(self) -> DataFrame:
-        return prepare.training_set(self.predecessors, self.usable, self.quantities, self.percentiles,
-                                    self.historic, self.kpis)
+        # read by most model and statistics jobs, several times per plan: materialise once
+        return cut_lineage(prepare.training_set(self.predecessors, self.usable, self.quantities,
+                                                self.percentiles, self.historic, self.kpis))
 
     @cached_property
     def codes(self) -> DataFrame:
