@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linepulse.session import cut_lineage
+
 _STATS_SCHEMA = "col string, comp int, n double, s double, q double, ll double"
 
 
@@ -100,7 +102,9 @@ def fit_mixtures(values: DataFrame, cols: list[str], k: int = 3, max_iter: int =
     steps); k-means stops when no centre moves by more than 1e-6 of the value spread.
     """
     df = values if "__w" in values.columns else values.withColumn("__w", F.lit(1.0))
-    df = df.select(*cols, F.col("__w").cast("double").alias("__w")).persist()
+    # every EM step is a separate job: start them from a materialised copy, so each one
+    # neither re-plans nor recomputes the (long) lineage of the values
+    df = cut_lineage(df.select(*cols, F.col("__w").cast("double").alias("__w"))).persist()
     try:
         stats = df.agg(*[F.count_distinct(c).alias(f"d_{c}") for c in cols],
                        *[F.var_pop(c).alias(f"v_{c}") for c in cols],
