@@ -84,6 +84,21 @@ def changeover_percentiles_approx(history: DataFrame, percentiles=(0.1, 0.25), a
     return history.groupBy(*PAIR).agg(*aggs).select(*PAIR, *cols)
 
 
+def changeover_matrix_by_line(history: DataFrame, percentiles=(0.0, 0.1, 0.25, 0.5)) -> DataFrame:
+    """Per line and product pair: number of changes, percentiles of capped and mean of raw changeover hours.
+
+    Changeover time depends on the line as well as on the two products, so this is
+    the per-line refinement of ``changeover_percentiles`` for planners of one line.
+    """
+    q = F.percentile(F.col("co_c"), list(percentiles))
+    keys = ["line", *PAIR]
+    return (history.groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("changes"), q.alias("q"), F.avg("co_h").alias("mean_co"))
+            .select(*keys, "changes",
+                    *[F.col("q")[i].alias(f"p{int(round(p * 100))}_co") for i, p in enumerate(percentiles)],
+                    "mean_co"))
+
+
 def changeover_percentiles_long(percentiles: DataFrame) -> DataFrame:
     value_cols = [c for c in percentiles.columns if c not in PAIR]
     return percentiles.unpivot(PAIR, value_cols, "percentile", "hours")
@@ -157,6 +172,14 @@ SELECT product_code, avg(co_h) AS avg_co, avg(pe_h) AS avg_pe, avg(se_h) AS avg_
 FROM h GROUP BY 1
 """
 
+CHANGEOVER_MATRIX_BY_LINE_SQL = f"""
+WITH h AS ({HISTORY_SQL})
+SELECT line, previous_product_code, product_code, count(*) AS changes,
+       quantile_cont(co_c, 0) AS p0_co, quantile_cont(co_c, 0.1) AS p10_co,
+       quantile_cont(co_c, 0.25) AS p25_co, quantile_cont(co_c, 0.5) AS p50_co, avg(co_h) AS mean_co
+FROM h GROUP BY 1, 2, 3
+"""
+
 CHANGEOVER_PERCENTILES_LONG_SQL = f"""
 WITH p AS ({CHANGEOVER_PERCENTILES_SQL})
 UNPIVOT p ON p0_co, p10_co, p25_co, p0_pe, p10_pe, p25_pe, p0_se, p10_se, p25_se

@@ -63,16 +63,21 @@ def kept_states(mda_state: DataFrame, state_kind: DataFrame) -> DataFrame:
     return mda_state.join(kinds, "state_key", "inner")
 
 
-def state_totals(mda_state: DataFrame, state_kind: DataFrame) -> DataFrame:
-    """Per segment with at least one kept state: total and per-kind durations (flags not yet applied)."""
+def state_totals(mda_state: DataFrame, state_kind: DataFrame, with_first_start: bool = False) -> DataFrame:
+    """Per segment with at least one kept state: total and per-kind durations (flags not yet applied).
+
+    ``with_first_start`` adds ``first_start``, the earliest start of the segment's kept
+    states, computed in the same aggregation (no second pass over the states).
+    """
     dur = F.coalesce(F.col("duration_ms"), F.lit(0))
     kind = F.col("kind")
+    extra = [F.min("start_time").alias("first_start")] if with_first_start else []
     return (kept_states(mda_state, state_kind)
             .groupBy("segment_key")
             .agg(F.sum(dur).alias("rt_ms"),
                  _sum_if(kind == PLANNED_STOP, dur).alias("planned_ms"),
                  _sum_if(kind == UNPLANNED_STOP, dur).alias("unplanned_ms"),
-                 _sum_if(kind == PRODUCTION, dur).alias("production_ms")))
+                 _sum_if(kind == PRODUCTION, dur).alias("production_ms"), *extra))
 
 
 def no_cycle_time(strict_zero: bool = True) -> Column:
@@ -150,13 +155,14 @@ def segment_counter_measures(mda_counter: DataFrame, mes_segment: DataFrame, wor
 
 def segment_measures(mda_state: DataFrame, mda_counter: DataFrame, mes_segment: DataFrame,
                      workcenter: DataFrame, mda_operation: DataFrame, state_kind: DataFrame,
-                     counter_kind: DataFrame, strict_zero: bool = True) -> DataFrame:
+                     counter_kind: DataFrame, strict_zero: bool = True,
+                     with_first_start: bool = False) -> DataFrame:
     """All measures per segment with kept states, plus its order, product and line.
 
     Counters of segments without kept states are dropped, as the KPI definition requires.
     """
     ctx = segment_context(mes_segment, workcenter, mda_operation)
-    seg = (state_totals(mda_state, state_kind)
+    seg = (state_totals(mda_state, state_kind, with_first_start)
            .join(ctx, "segment_key", "left")
            .join(counter_totals(mda_counter, counter_kind), "segment_key", "left"))
     return _apply_counter_flags(_apply_state_flags(seg, strict_zero))

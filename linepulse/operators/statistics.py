@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,9 +37,11 @@ def histograms(values: DataFrame, bins: int = N_BINS) -> DataFrame:
 
 
 def kpi_histograms(usable_kpis: DataFrame, training: DataFrame, bins: int = N_BINS) -> DataFrame:
-    parts = [usable_kpis.select(F.lit(k).alias("measure"), F.col(k).cast("double").alias("v")) for k in RATIO_TARGETS]
-    parts.append(training.select(F.lit("order_quantity").alias("measure"), F.col("order_quantity").alias("v")))
-    return histograms(reduce(DataFrame.unionByName, parts), bins)
+    # one pass over the order KPIs (unpivoted), not one scan per ratio
+    ratios = usable_kpis.select(*[F.col(k).cast("double").alias(k) for k in RATIO_TARGETS]) \
+        .unpivot([], list(RATIO_TARGETS), "measure", "v")
+    quantity = training.select(F.lit("order_quantity").alias("measure"), F.col("order_quantity").cast("double").alias("v"))
+    return histograms(ratios.unionByName(quantity), bins)
 
 
 def orders_per(training: DataFrame, col: str) -> DataFrame:

@@ -82,6 +82,10 @@ def changeover_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return co.changeover_percentiles_approx(FeatureJobs(spark, root).history)
 
 
+def changeover_matrix_by_line(spark: SparkSession, root: str) -> DataFrame:
+    return co.changeover_matrix_by_line(FeatureJobs(spark, root).history)
+
+
 def changeover_percentiles_long(spark: SparkSession, root: str) -> DataFrame:
     return co.changeover_percentiles_long(FeatureJobs(spark, root).percentiles)
 

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linepulse.operators import kpi, orders
+from linepulse.operators import kpi, losses, orders
 from linepulse.sources.tables import MesTables
 
 
@@ -74,6 +74,12 @@ class OrderJobs:
     def funnel(self) -> DataFrame:
         return orders.integration_funnel(self.kpis)
 
+    @cached_property
+    def line_month(self) -> DataFrame:
+        t = self.t
+        return losses.line_month_sums(t.mda_state, t.mda_counter, t.mes_segment, t.workcenter,
+                                      t.mda_operation, t.state_kind, t.counter_kind)
+
 
 def order_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Availability, performance, quality and OEE per production order."""
@@ -118,3 +124,13 @@ def filtered_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def integration_funnel(spark: SparkSession, root: str) -> DataFrame:
     return OrderJobs(spark, root).funnel
+
+
+def oee_by_line_month(spark: SparkSession, root: str) -> DataFrame:
+    """Time-weighted OEE and its factors per line and calendar month, over usable orders."""
+    return losses.oee_by_line_month(OrderJobs(spark, root).line_month)
+
+
+def oee_loss_waterfall(spark: SparkSession, root: str) -> DataFrame:
+    """Planned busy hours per line and month split into availability, performance and quality losses."""
+    return losses.oee_loss_waterfall(OrderJobs(spark, root).line_month)

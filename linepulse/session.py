@@ -13,6 +13,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # local mode runs everything in the driver JVM; on a cluster set executor memory instead
     "spark.driver.memory": "8g",
     # keep fewer finished-query records (their plan descriptions) in the driver
