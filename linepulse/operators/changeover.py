@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.functions.columns import clip, has_text, ms_to_hours
+from linepulse.operators import kpi
 from linepulse.operators.kpi import kept_states
 
 # state categories of the three stop times, as named in the MES (exact, case-sensitive),
@@ -30,13 +31,24 @@ PAIR = ["previous_product_code", "product_code"]
 
 
 def order_stop_hours(mda_state: DataFrame, mes_segment: DataFrame, mda_operation: DataFrame,
-                     state_kind: DataFrame, categories: dict[str, str] = STOP_CATEGORIES) -> DataFrame:
-    """Per order with kept states in a stop category: uncapped hours per stop time."""
-    dur = F.coalesce(F.col("duration_ms"), F.lit(0))
-    cat = F.col("category_name")
-    states = kept_states(mda_state, state_kind).where(cat.isin(list(categories.values())))
-    per_seg = states.groupBy("segment_key").agg(
-        *[F.sum(F.when(cat == name, dur).otherwise(0)).alias(short) for short, name in categories.items()])
+                     state_kind: DataFrame, categories: dict[str, str] = STOP_CATEGORIES,
+                     summary: DataFrame | None = None, summary_categories: list[str] | None = None) -> DataFrame:
+    """Per order with kept states in a stop category: uncapped hours per stop time.
+
+    A ``segment_state_summary`` built for ``summary_categories`` (which must include the
+    stop categories) replaces the pass over the states; orders then also appear with
+    kept states of other categories only, with 0 hours.
+    """
+    if summary is not None:
+        names = kpi.summary_category_columns(summary_categories)
+        per_seg = summary.where(F.col("has_kept")).select(
+            "segment_key", *[F.col(names[name]).alias(short) for short, name in categories.items()])
+    else:
+        dur = F.coalesce(F.col("duration_ms"), F.lit(0))
+        cat = F.col("category_name")
+        states = kept_states(mda_state, state_kind).where(cat.isin(list(categories.values())))
+        per_seg = states.groupBy("segment_key").agg(
+            *[F.sum(F.when(cat == name, dur).otherwise(0)).alias(short) for short, name in categories.items()])
     ops = mda_operation.select("operation_key", "order_code")
     return (per_seg.join(mes_segment.select("segment_key", "operation_key"), "segment_key")
             .join(ops, "operation_key").where(F.col("order_code").isNotNull())

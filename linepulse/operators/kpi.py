@@ -80,6 +80,44 @@ def state_totals(mda_state: DataFrame, state_kind: DataFrame, with_first_start:
                  _sum_if(kind == PRODUCTION, dur).alias("production_ms"), *extra))
 
 
+def summary_category_columns(categories: list[str]) -> dict[str, str]:
+    """Column name of each category's duration in ``segment_state_summary`` (category names are free text)."""
+    return {c: f"cat_{i}" for i, c in enumerate(categories)}
+
+
+def segment_state_summary(mda_state: DataFrame, state_kind: DataFrame, categories: list[str]) -> DataFrame:
+    """Everything the order jobs need from the machine states, in one pass over them.
+
+    Per segment with state rows: ``any_start`` (earliest start of any state row, known
+    kind or not), ``has_kept`` (some row has a known kind), the kept-state totals of
+    ``state_totals``, and one kept-duration column per category in ``categories``
+    (named by ``summary_category_columns``). The largest fact is scanned and shuffled
+    once; start times, quantities, category durations and stop times all derive from
+    this per-segment table, which is far smaller than the states.
+    """
+    kinds = bounded_broadcast(state_kind.select("state_key", "kind", "category_name"))
+    dur = F.coalesce(F.col("duration_ms"), F.lit(0))
+    kind = F.col("kind")
+    kept = kind.isNotNull()
+    cat = F.col("category_name")
+    cols = summary_category_columns(categories)
+    return (mda_state.join(kinds, "state_key", "left")
+            .groupBy("segment_key")
+            .agg(F.min("start_time").alias("any_start"),
+                 F.max(kept).alias("has_kept"),
+                 _sum_if(kept, dur).alias("rt_ms"),
+                 _sum_if(kind == PLANNED_STOP, dur).alias("planned_ms"),
+                 _sum_if(kind == UNPLANNED_STOP, dur).alias("unplanned_ms"),
+                 _sum_if(kind == PRODUCTION, dur).alias("production_ms"),
+                 *[_sum_if(kept & (cat == F.lit(c)), dur).alias(name) for c, name in cols.items()]))
+
+
+def totals_from_summary(summary: DataFrame) -> DataFrame:
+    """``state_totals`` rows taken from a ``segment_state_summary``."""
+    return summary.where(F.col("has_kept")).select("segment_key", "rt_ms", "planned_ms", "unplanned_ms",
+                                                   "production_ms")
+
+
 def no_cycle_time(strict_zero: bool = True) -> Column:
     """Segments whose states all count as net operating time (performance not measured).
 
@@ -156,13 +194,16 @@ def segment_counter_measures(mda_counter: DataFrame, mes_segment: DataFrame, wor
 def segment_measures(mda_state: DataFrame, mda_counter: DataFrame, mes_segment: DataFrame,
                      workcenter: DataFrame, mda_operation: DataFrame, state_kind: DataFrame,
                      counter_kind: DataFrame, strict_zero: bool = True,
-                     with_first_start: bool = False) -> DataFrame:
+                     with_first_start: bool = False, totals: DataFrame | None = None) -> DataFrame:
     """All measures per segment with kept states, plus its order, product and line.
 
     Counters of segments without kept states are dropped, as the KPI definition requires.
+    ``totals`` replaces ``state_totals(mda_state, state_kind)`` where it is already computed.
     """
     ctx = segment_context(mes_segment, workcenter, mda_operation)
-    seg = (state_totals(mda_state, state_kind, with_first_start)
+    if totals is None:
+        totals = state_totals(mda_state, state_kind, with_first_start)
+    seg = (totals
            .join(ctx, "segment_key", "left")
            .join(counter_totals(mda_counter, counter_kind), "segment_key", "left"))
     return _apply_counter_flags(_apply_state_flags(seg, strict_zero))
@@ -195,10 +236,10 @@ def sum_measures(seg: DataFrame, keys: list[str]) -> DataFrame:
 
 def order_kpis(mda_state: DataFrame, mda_counter: DataFrame, mes_segment: DataFrame,
                workcenter: DataFrame, mda_operation: DataFrame, state_kind: DataFrame,
-               counter_kind: DataFrame, strict_zero: bool = True) -> DataFrame:
+               counter_kind: DataFrame, strict_zero: bool = True, totals: DataFrame | None = None) -> DataFrame:
     """One row per non-null order code: summed measures, availability, performance, quality, OEE."""
     seg = segment_measures(mda_state, mda_counter, mes_segment, workcenter, mda_operation,
-                           state_kind, counter_kind, strict_zero)
+                           state_kind, counter_kind, strict_zero, totals=totals)
     sums = sum_measures(seg.where(F.col("order_code").isNotNull()), ["order_code"])
     return kpis_from_sums(sums).select(*KPI_COLUMNS)
 

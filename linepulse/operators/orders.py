@@ -32,9 +32,13 @@ def order_context(mes_segment: DataFrame, workcenter: DataFrame, mda_operation:
 
 
 def order_start_time(mda_state: DataFrame, mes_segment: DataFrame, workcenter: DataFrame,
-                     mda_operation: DataFrame) -> DataFrame:
-    """Earliest state start per (order, product, line); every state row counts, whatever its kind."""
-    first = mda_state.groupBy("segment_key").agg(F.min("start_time").alias("start_time"))
+                     mda_operation: DataFrame, first_starts: DataFrame | None = None) -> DataFrame:
+    """Earliest state start per (order, product, line); every state row counts, whatever its kind.
+
+    ``first_starts`` (segment_key, start_time) replaces the per-segment minimum where known.
+    """
+    first = first_starts if first_starts is not None else \
+        mda_state.groupBy("segment_key").agg(F.min("start_time").alias("start_time"))
     ctx = segment_context(mes_segment, workcenter, mda_operation)
     return (first.join(ctx, "segment_key", "inner")
             .where(F.col("order_code").isNotNull() & F.col("product_code").isNotNull()
@@ -58,9 +62,13 @@ def order_predecessor(start_times: DataFrame, bucket: str = "day") -> DataFrame:
 
 
 def order_quantity_unambiguous(mda_state: DataFrame, mes_segment: DataFrame,
-                               mda_operation: DataFrame) -> DataFrame:
-    """Planned quantity per order with state rows, or null unless exactly one non-null value occurs."""
-    segs = mes_segment.join(mda_state.select("segment_key").distinct(), "segment_key", "left_semi")
+                               mda_operation: DataFrame, state_segments: DataFrame | None = None) -> DataFrame:
+    """Planned quantity per order with state rows, or null unless exactly one non-null value occurs.
+
+    ``state_segments`` (segment_key, distinct) replaces the scan for segments with state rows.
+    """
+    with_states = state_segments if state_segments is not None else mda_state.select("segment_key").distinct()
+    segs = mes_segment.join(with_states, "segment_key", "left_semi")
     q = F.col("order_quantity")
     return (segs.select("operation_key")
             .join(mda_operation.select("operation_key", "order_code", "order_quantity"), "operation_key")
@@ -81,23 +89,35 @@ def state_categories(state_kind: DataFrame) -> list[str]:
 
 
 def order_state_durations(mda_state: DataFrame, mes_segment: DataFrame, mda_operation: DataFrame,
-                          state_kind: DataFrame, categories: list[str] | None = None) -> DataFrame:
+                          state_kind: DataFrame, categories: list[str] | None = None,
+                          summary: DataFrame | None = None, summary_categories: list[str] | None = None) -> DataFrame:
     """Duration per order and category, 0 where an order has none of a category.
 
     The categories are the dimension's names; the sums are one pivot-style
     aggregation per order (no join of orders against categories), then unpivoted.
+    A ``segment_state_summary`` built for ``summary_categories`` (a superset of the
+    categories) replaces the pass over the states.
     """
     cats = categories if categories is not None else state_categories(state_kind)
-    dur = F.coalesce(F.col("duration_ms"), F.lit(0))
-    per_seg = (kept_states(mda_state, state_kind)
-               .groupBy("segment_key", "category_name").agg(F.sum(dur).alias("d")))
     ops = mda_operation.select("operation_key", "order_code")
+    if summary is not None:
+        names = kpi.summary_category_columns(summary_categories)
+        per_seg = summary.where(F.col("has_kept")).select("segment_key", *[names[c] for c in cats])
+
+        def total(c):
+            return F.sum(names[c])
+    else:
+        dur = F.coalesce(F.col("duration_ms"), F.lit(0))
+        per_seg = (kept_states(mda_state, state_kind)
+                   .groupBy("segment_key", "category_name").agg(F.sum(dur).alias("d")))
+
+        def total(c):
+            return F.sum(F.when(F.col("category_name") == F.lit(c), F.col("d")))
     with_order = (per_seg.join(mes_segment.select("segment_key", "operation_key"), "segment_key")
                   .join(ops, "operation_key").where(F.col("order_code").isNotNull()))
     cells = F.array(*[
         F.struct(F.lit(c).alias("category_name"),
-                 F.coalesce(F.sum(F.when(F.col("category_name") == F.lit(c), F.col("d"))),
-                            F.lit(0)).cast("bigint").alias("duration_ms"))
+                 F.coalesce(total(c), F.lit(0)).cast("bigint").alias("duration_ms"))
         for c in cats]) if cats else F.array().cast("array<struct<category_name:string,duration_ms:bigint>>")
     return (with_order.groupBy("order_code").agg(cells.alias("cells"))
             .select("order_code", F.inline("cells")))

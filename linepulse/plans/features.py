@@ -14,9 +14,19 @@ from linepulse.session import cut_lineage
 
 
 class FeatureJobs(OrderJobs):
+    # training rows need KPIs, start times, quantities and stop times: read the states once
+    SHARED_STATE_PASS = True
+
+    @cached_property
+    def summary_categories(self) -> list[str]:
+        return sorted(set(super().summary_categories) | set(co.STOP_CATEGORIES.values()))
+
     @cached_property
     def stop_hours(self) -> DataFrame:
         t = self.t
+        if self.shared:
+            return co.order_stop_hours(t.mda_state, t.mes_segment, t.mda_operation, t.state_kind,
+                                       summary=self.state_summary, summary_categories=self.summary_categories)
         return co.order_stop_hours(t.mda_state, t.mes_segment, t.mda_operation, t.state_kind)
 
     @cached_property

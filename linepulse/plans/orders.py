@@ -13,20 +13,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse.operators import kpi, losses, orders
+from linepulse.session import cut_lineage
 from linepulse.sources.tables import MesTables
 
 
 class OrderJobs:
-    def __init__(self, spark: SparkSession, root: str, strict_zero: bool = True):
+    """Lazily built order-level pieces over one folder of tables.
+
+    With ``shared_state_pass`` the machine states - the largest table - are read once
+    into a per-segment summary that is materialised under the shared checkpoint folder,
+    and KPIs, start times, quantities and category durations all derive from it.
+    Jobs that need several of those pieces (training rows, the integrated dataset)
+    use it; single-piece jobs read the states directly, which needs no materialisation.
+    """
+
+    SHARED_STATE_PASS = False
+
+    def __init__(self, spark: SparkSession, root: str, strict_zero: bool = True,
+                 shared_state_pass: bool | None = None):
         self.spark = spark
         self.t = MesTables(spark, root)
         self.strict_zero = strict_zero
+        self.shared = self.SHARED_STATE_PASS if shared_state_pass is None else shared_state_pass
+
+    @cached_property
+    def summary_categories(self) -> list[str]:
+        return orders.state_categories(self.t.state_kind)
+
+    @cached_property
+    def state_summary(self) -> DataFrame:
+        t = self.t
+        return cut_lineage(kpi.segment_state_summary(t.mda_state, t.state_kind, self.summary_categories))
 
     @cached_property
     def kpis(self) -> DataFrame:
         t = self.t
+        totals = kpi.totals_from_summary(self.state_summary) if self.shared else None
         return kpi.order_kpis(t.mda_state, t.mda_counter, t.mes_segment, t.workcenter,
-                              t.mda_operation, t.state_kind, t.counter_kind, self.strict_zero)
+                              t.mda_operation, t.state_kind, t.counter_kind, self.strict_zero, totals=totals)
 
     @cached_property
     def segment_states(self) -> DataFrame:
@@ -47,7 +71,9 @@ class OrderJobs:
     @cached_property
     def start_times(self) -> DataFrame:
         t = self.t
-        return orders.order_start_time(t.mda_state, t.mes_segment, t.workcenter, t.mda_operation)
+        first = self.state_summary.select("segment_key", F.col("any_start").alias("start_time")) \
+            if self.shared else None
+        return orders.order_start_time(t.mda_state, t.mes_segment, t.workcenter, t.mda_operation, first)
 
     @cached_property
     def predecessors(self) -> DataFrame:
@@ -55,11 +81,17 @@ class OrderJobs:
 
     @cached_property
     def quantities(self) -> DataFrame:
-        return orders.order_quantity_unambiguous(self.t.mda_state, self.t.mes_segment, self.t.mda_operation)
+        segments = self.state_summary.select("segment_key") if self.shared else None
+        return orders.order_quantity_unambiguous(self.t.mda_state, self.t.mes_segment, self.t.mda_operation,
+                                                 segments)
 
     @cached_property
     def durations(self) -> DataFrame:
         t = self.t
+        if self.shared:
+            return orders.order_state_durations(t.mda_state, t.mes_segment, t.mda_operation, t.state_kind,
+                                                summary=self.state_summary,
+                                                summary_categories=self.summary_categories)
         return orders.order_state_durations(t.mda_state, t.mes_segment, t.mda_operation, t.state_kind)
 
     @cached_property
