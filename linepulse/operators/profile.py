@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linepulse.functions.columns import ms_to_hours
@@ -116,6 +116,36 @@ def stop_hours_by_line(mda_state: DataFrame, mes_segment: DataFrame, workcenter:
                  ms_to_hours(F.sum("r")).alias("production_h")))
 
 
+def downtime_pareto(mda_state: DataFrame, mes_segment: DataFrame, workcenter: DataFrame,
+                    state_kind: DataFrame) -> DataFrame:
+    """Unplanned-stop hours per line and stop category, ranked, with share and cumulative share.
+
+    The classic downtime Pareto: which few stop reasons make up most of a line's
+    unplanned downtime. States of kind 'Unplanned Stop' with a category count; the
+    states are summed per segment and category map-side, then per line and category,
+    and ranks and shares are a window over those few rows per line (ties by name).
+    """
+    dur = F.coalesce(F.col("duration_ms"), F.lit(0))
+    stops = kept_states(mda_state, state_kind).where(
+        (F.col("kind") == UNPLANNED_STOP) & F.col("category_name").isNotNull())
+    per_seg = stops.groupBy("segment_key", "category_name").agg(
+        F.sum(dur).alias("ms"), F.count(F.lit(1)).alias("events"))
+    lines = bounded_broadcast(workcenter.select("line_key", "line"))
+    seg_line = mes_segment.select("segment_key", "line_key").join(lines, "line_key").where(F.col("line").isNotNull())
+    per_line = (per_seg.join(seg_line, "segment_key")
+                .groupBy("line", "category_name")
+                .agg(F.sum("ms").alias("ms"), F.sum("events").alias("events")))
+    ranked = Window.partitionBy("line").orderBy(F.desc("ms"), F.asc("category_name"))
+    whole = Window.partitionBy("line")
+    total = F.sum("ms").over(whole)
+    return per_line.select(
+        "line", F.row_number().over(ranked).alias("rank"), "category_name", "events",
+        ms_to_hours(F.col("ms")).alias("hours"),
+        F.try_divide(F.col("ms").cast("double"), total).alias("share"),
+        F.try_divide(F.sum("ms").over(ranked.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+                     .cast("double"), total).alias("cumulative_share"))
+
+
 def distinct_products_lines(mda_operation: DataFrame, mes_segment: DataFrame, workcenter: DataFrame) -> DataFrame:
     products = (mda_operation.where(F.col("product_code").isNotNull())
                 .select(F.lit("product").alias("kind"), F.col("product_code").alias("value")).distinct())
@@ -180,3 +210,22 @@ SELECT DISTINCT 'product' AS kind, product_code AS value FROM mda_operation WHER
 UNION ALL
 SELECT DISTINCT 'line', w.line FROM mes_segment s JOIN workcenter w ON s.line_key = w.line_key WHERE w.line IS NOT NULL
 """
+
+DOWNTIME_PARETO_SQL = """
+WITH per_line AS (
+  SELECT w.line, k.category_name, sum(coalesce(m.duration_ms, 0)) AS ms, count(*) AS events
+  FROM mda_state m
+  JOIN state_kind k ON m.state_key = k.state_key
+  JOIN mes_segment s ON m.segment_key = s.segment_key
+  JOIN workcenter w ON s.line_key = w.line_key
+  WHERE k.kind = 'Unplanned Stop' AND k.category_name IS NOT NULL AND w.line IS NOT NULL
+  GROUP BY 1, 2)
+SELECT line, row_number() OVER (PARTITION BY line ORDER BY ms DESC, category_name) AS rank,
+       category_name, events, ms / 3600000.0 AS hours,
+       CASE WHEN sum(ms) OVER (PARTITION BY line) <> 0 THEN ms / sum(ms) OVER (PARTITION BY line) END AS share,
+       CASE WHEN sum(ms) OVER (PARTITION BY line) <> 0 THEN
+         sum(ms) OVER (PARTITION BY line ORDER BY ms DESC, category_name
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / sum(ms) OVER (PARTITION BY line) END
+         AS cumulative_share
+FROM per_line
+"""

@@ -65,3 +65,9 @@ def stop_hours_by_line(spark: SparkSession, root: str) -> DataFrame:
 def distinct_products_lines(spark: SparkSession, root: str) -> DataFrame:
     t = MesTables(spark, root)
     return profile.distinct_products_lines(t.mda_operation, t.mes_segment, t.workcenter)
+
+
+def downtime_pareto(spark: SparkSession, root: str) -> DataFrame:
+    """Unplanned-stop hours per line and stop category, ranked with shares (the downtime Pareto)."""
+    t = MesTables(spark, root)
+    return profile.downtime_pareto(t.mda_state, t.mes_segment, t.workcenter, t.state_kind)
