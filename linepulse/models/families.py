@@ -47,6 +47,12 @@ DEFAULTS: dict[str, dict] = {
 }
 
 
+# tree learners: aggregate split statistics for more nodes per pass over the data (fewer
+# passes, same trees), and keep each row's node ids cached between levels instead of
+# re-routing rows from the root every level
+TREE_NODE_MEMORY_MB = 1024
+
+
 def _label_scale(train: DataFrame, label: str) -> tuple[int, float]:
     r = train.agg(F.count(F.lit(1)), F.stddev_pop(label)).first()
     return int(r[0]), float(r[1] or 0.0)
@@ -76,12 +82,13 @@ def make_pipeline(family: str, label: str, params: dict, train: DataFrame, featu
         stages = [expand, lr]
     elif family == "tree":
         stages = [DecisionTreeRegressor(featuresCol="features", labelCol=label, maxDepth=min(int(p["max_depth"]), 30),
-                                        minInstancesPerNode=int(p["min_leaf"]), seed=42)]
+                                        minInstancesPerNode=int(p["min_leaf"]), seed=42,
+                                        maxMemoryInMB=TREE_NODE_MEMORY_MB, cacheNodeIds=True)]
     elif family == "forest":
         stages = [RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=int(p["trees"]),
                                         bootstrap=bool(p["bootstrap"]), featureSubsetStrategy="all",
                                         maxDepth=min(int(p["max_depth"]), 30), minInstancesPerNode=int(p["min_leaf"]),
-                                        seed=int(p["seed"]))]
+                                        seed=int(p["seed"]), maxMemoryInMB=TREE_NODE_MEMORY_MB, cacheNodeIds=True)]
     elif family == "gbt_depthwise":
         stages = [GBTRegressor(featuresCol="features", labelCol=label, maxIter=int(p["trees"]),
                                maxDepth=min(int(p["max_depth"]), 30), stepSize=float(p["rate"]),
