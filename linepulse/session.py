@@ -33,6 +33,26 @@ def build_session(master: str = "local[*]", app: str = "linepulse", shuffle_part
     return builder.getOrCreate()
 
 
+# session settings the jobs rely on (month and day buckets in UTC, adaptive execution),
+# applied to a submitted session only where the submitter did not set them
+RUNTIME_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+}
+
+
+def submitted_session(app: str = "linepulse") -> SparkSession:
+    """The session of a spark-submit run: its master, resources and settings kept as submitted."""
+    spark = SparkSession.builder.appName(app).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for key, value in RUNTIME_DEFAULTS.items():
+        if not submitted.contains(key):
+            spark.conf.set(key, value)
+    return spark
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
