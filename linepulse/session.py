@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -57,12 +58,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that must cut lineage or keep state (checkpoints, versioned tables,
-    streaming progress) write below it. It must be set on the session, because a
-    machine-local folder would not survive the loss of an executor.
+    streaming progress) write below it. On a cluster it must be set on the session,
+    because a machine-local folder would not survive the loss of an executor; a
+    local-mode session without one gets a new folder on its own disk.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # a single-machine session: its own disk is the shared folder
+        path = tempfile.mkdtemp(prefix="linepulse-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return path.rstrip("/")
@@ -77,11 +84,12 @@ def cut_lineage(df):
     """Materialise ``df`` under the shared checkpoint folder and continue from the copy.
 
     Used where a result is read many times (iterative searches), so later jobs neither
-    recompute a long plan nor depend on executors that may be gone. Without a
-    configured checkpoint folder the DataFrame is returned unchanged.
+    recompute a long plan nor depend on executors that may be gone. A cluster session
+    without a configured checkpoint folder gets the DataFrame back unchanged.
     """
     spark = df.sparkSession
-    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or spark.sparkContext.master.startswith("local")):
         return df
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
