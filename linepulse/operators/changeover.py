@@ -7,10 +7,10 @@ line. Each carries three stop times of its order, in hours: changeover
 low percentiles and minima of the capped times; per product it gives the mean
 uncapped times, the fallback for changeovers never seen.
 
-Exact percentiles use Spark's ``percentile`` aggregate, whose partial buffers
-are value -> count maps, so a hot pair is compressed map-side to its distinct
-values; ``changeover_percentiles_approx`` offers the mergeable sketch for
-histories where even that is too large.
+Exact percentiles use Spark's ``percentile`` aggregate for small histories; its
+final step holds one pair's distinct values in one task, so large histories use
+distributed ranks instead (``skew_safe``), which split a hot pair over many tasks.
+``changeover_percentiles_approx`` offers the mergeable sketch.
 """
 
 from __future__ import annotations
@@ -69,12 +69,25 @@ def changeover_history(predecessors: DataFrame, usable_orders: DataFrame, stop_h
     return out.withColumns({f"{s}_c": clip(F.col(f"{s}_h"), hi=cap_hours) for s in STOP_CATEGORIES})
 
 
-def changeover_percentiles(history: DataFrame, percentiles=PERCENTILES) -> DataFrame:
-    aggs, cols = [], []
-    for s in STOP_CATEGORIES:
-        aggs.append(F.percentile(F.col(f"{s}_c"), list(percentiles)).alias(f"q_{s}"))
-        for i, p in enumerate(percentiles):
-            cols.append(F.col(f"q_{s}")[i].alias(f"p{int(round(p * 100))}_{s}"))
+def changeover_percentiles(history: DataFrame, percentiles=PERCENTILES, skew_safe: bool = False) -> DataFrame:
+    """Exact low percentiles of the capped stop hours per product pair.
+
+    ``skew_safe`` computes them by distributed ranks (``operators.quantiles``), so a
+    pair holding a large share of the history is split over many tasks; otherwise
+    Spark's ``percentile`` aggregate is used, which is faster for small histories.
+    """
+    cols = [F.col(f"q_{s}")[i].alias(f"p{int(round(p * 100))}_{s}")
+            for s in STOP_CATEGORIES for i, p in enumerate(percentiles)]
+    if skew_safe:
+        from linepulse.operators.quantiles import exact_percentiles
+
+        long = history.select(*PAIR, *[f"{s}_c" for s in STOP_CATEGORIES]).unpivot(
+            PAIR, [f"{s}_c" for s in STOP_CATEGORIES], "measure", "v")
+        q = exact_percentiles(long, [*PAIR, "measure"], "v", list(percentiles))
+        wide = q.groupBy(*PAIR).agg(*[F.first(F.when(F.col("measure") == f"{s}_c", F.col("q")), ignorenulls=True)
+                                      .alias(f"q_{s}") for s in STOP_CATEGORIES])
+        return wide.select(*PAIR, *cols)
+    aggs = [F.percentile(F.col(f"{s}_c"), list(percentiles)).alias(f"q_{s}") for s in STOP_CATEGORIES]
     return history.groupBy(*PAIR).agg(*aggs).select(*PAIR, *cols)
 
 

@@ -35,7 +35,8 @@ class FeatureJobs(OrderJobs):
 
     @cached_property
     def percentiles(self) -> DataFrame:
-        return co.changeover_percentiles(self.history)
+        # a large history may hold a hot pair: rank it across tasks rather than in one
+        return co.changeover_percentiles(self.history, skew_safe=self.large_input)
 
     @cached_property
     def minimum(self) -> DataFrame:

@@ -39,15 +39,18 @@ class OrderJobs:
         self.strict_zero = strict_zero
         self._shared_choice = shared_state_pass
 
+    @cached_property
+    def large_input(self) -> bool:
+        """Whether the state files reach ``SHARED_PASS_MIN_BYTES`` (the planner's scan size, no job run)."""
+        size = self.t.mda_state._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return int(str(size)) >= self.SHARED_PASS_MIN_BYTES
+
     @cached_property
     def shared(self) -> bool:
         """Whether to read the states once into a summary: as asked, else by the size of the state files."""
         if self._shared_choice is not None:
             return self._shared_choice
-        if not self.SHARED_STATE_PASS:
-            return False
-        size = self.t.mda_state._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        return int(str(size)) >= self.SHARED_PASS_MIN_BYTES
+        return self.SHARED_STATE_PASS and self.large_input
 
     @cached_property
     def summary_categories(self) -> list[str]:

@@ -64,3 +64,12 @@ def test_fewer_distinct_values_use_fewer_labels(spark):
     assert len(params["x"]) == 2
     got = {r[0]: r[1] for r in df.select("x", mixture_label(F.col("x"), params["x"])).distinct().collect()}
     assert got == {0.0: 0, 3.0: 1}
+
+
+@pytest.mark.parametrize("root_name", ["small_root", "odd_root"])
+def test_skew_safe_percentiles_equal_the_aggregate(spark, request, root_name):
+    from compare import assert_same_rows
+
+    history = jobs.FeatureJobs(spark, request.getfixturevalue(root_name)).history
+    assert_same_rows(co.changeover_percentiles(history, skew_safe=True),
+                     co.changeover_percentiles(history).toPandas())
