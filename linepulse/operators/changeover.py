@@ -109,19 +109,26 @@ def changeover_percentiles_approx(history: DataFrame, percentiles=(0.1, 0.25), a
     return history.groupBy(*PAIR).agg(*aggs).select(*PAIR, *cols)
 
 
-def changeover_matrix_by_line(history: DataFrame, percentiles=(0.0, 0.1, 0.25, 0.5)) -> DataFrame:
+def changeover_matrix_by_line(history: DataFrame, percentiles=(0.0, 0.1, 0.25, 0.5),
+                              skew_safe: bool = False) -> DataFrame:
     """Per line and product pair: number of changes, percentiles of capped and mean of raw changeover hours.
 
     Changeover time depends on the line as well as on the two products, so this is
     the per-line refinement of ``changeover_percentiles`` for planners of one line.
+    ``skew_safe`` ranks values across tasks, as in ``changeover_percentiles``.
     """
-    q = F.percentile(F.col("co_c"), list(percentiles))
     keys = ["line", *PAIR]
+    cols = [F.col("q")[i].alias(f"p{int(round(p * 100))}_co") for i, p in enumerate(percentiles)]
+    stats = history.groupBy(*keys).agg(F.count(F.lit(1)).alias("changes"), F.avg("co_h").alias("mean_co"))
+    if skew_safe:
+        from linepulse.operators.quantiles import exact_percentiles
+
+        q = exact_percentiles(history, keys, "co_c", list(percentiles))
+        return stats.join(q, keys).select(*keys, "changes", *cols, "mean_co")
+    q = F.percentile(F.col("co_c"), list(percentiles))
     return (history.groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("changes"), q.alias("q"), F.avg("co_h").alias("mean_co"))
-            .select(*keys, "changes",
-                    *[F.col("q")[i].alias(f"p{int(round(p * 100))}_co") for i, p in enumerate(percentiles)],
-                    "mean_co"))
+            .select(*keys, "changes", *cols, "mean_co"))
 
 
 def changeover_percentiles_long(percentiles: DataFrame) -> DataFrame:

@@ -94,7 +94,8 @@ def changeover_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def changeover_matrix_by_line(spark: SparkSession, root: str) -> DataFrame:
-    return co.changeover_matrix_by_line(FeatureJobs(spark, root).history)
+    jobs = FeatureJobs(spark, root)
+    return co.changeover_matrix_by_line(jobs.history, skew_safe=jobs.large_input)
 
 
 def changeover_percentiles_long(spark: SparkSession, root: str) -> DataFrame:

@@ -73,3 +73,11 @@ def test_skew_safe_percentiles_equal_the_aggregate(spark, request, root_name):
     history = jobs.FeatureJobs(spark, request.getfixturevalue(root_name)).history
     assert_same_rows(co.changeover_percentiles(history, skew_safe=True),
                      co.changeover_percentiles(history).toPandas())
+
+
+def test_skew_safe_line_matrix_equals_the_aggregate(spark, odd_root):
+    from compare import assert_same_rows
+
+    history = jobs.FeatureJobs(spark, odd_root).history
+    assert_same_rows(co.changeover_matrix_by_line(history, skew_safe=True),
+                     co.changeover_matrix_by_line(history).toPandas())
