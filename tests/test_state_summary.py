@@ -35,3 +35,17 @@ def test_size_gate_opens_at_its_bound(spark, small_root):
 
     jobs = Tiny(spark, small_root)
     assert jobs.large_input and jobs.shared
+
+
+def test_large_input_paths_give_the_reference_training_rows(spark, small_root):
+    from compare import assert_matches_sql
+    from linepulse.operators import changeover as co
+    from linepulse.operators import prepare
+
+    class Large(FeatureJobs):
+        # treat any input as large: one-pass summary and ranked percentiles
+        SHARED_PASS_MIN_BYTES = 1
+
+    jobs = Large(spark, small_root)
+    assert_matches_sql(jobs.percentiles, co.CHANGEOVER_PERCENTILES_SQL, small_root)
+    assert_matches_sql(jobs.training, prepare.TRAINING_SET_SQL, small_root)
