@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linepulse.llm import inner_product, mixing, packing, quality, secret_scan, sharding, toxicity, vantage
+from linepulse.llm import inner_product, jaccard, mixing, packing, quality, secret_scan, sharding, toxicity, vantage
 from linepulse.llm.labelled import labelled_sample
 
 FIT_ROWS = 10_000
@@ -109,3 +109,8 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     rows = sharding.with_shards(rows, "doc_id", SHARDS + 1, into="grown_shard")
     return (sharding.with_slots(rows, ["doc_id"], _slices(spark)).withColumn("law", F.lit("key"))
             .select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"))
+
+
+def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate class of every document, by 5-word shingles at a similarity of 0.75."""
+    return jaccard.near_duplicates(_table(spark, folder, "documents"), fragments=_slices(spark))
