@@ -12,12 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.llm.components import connected_components
 from linepulse.llm.hashing import word_shingles
-from linepulse.llm.recurrence import gathered, recurring_hashes
+from linepulse.llm.recurrence import recurring_hashes
 from linepulse.session import cut_lineage
 
 # In sets of at least HALVED shingles, half of them (the even hashes) always hold the rarest quarter:
@@ -78,8 +78,8 @@ def candidate_groups(texts: DataFrame, sizes: DataFrame, percent: int, fragments
         for batch in batches:
             out = []
             for row in batch.itertuples(index=False):
-                hashes = np.frombuffer(b"".join(row.hashes), np.uint64)
-                counts = np.frombuffer(b"".join(row.counts), "<u4")
+                hashes = np.frombuffer(row.hashes, np.uint64)
+                counts = np.frombuffer(row.counts, "<u4")
                 odd = ~even(hashes)
                 # order: even before odd, rare before common; what doesn't recur comes first in its half
                 want = row.n - -(-percent * row.n // 100) + 1
@@ -91,7 +91,7 @@ def candidate_groups(texts: DataFrame, sizes: DataFrame, percent: int, fragments
             found = np.concatenate([h for _, h in out] or [np.zeros(0, np.uint64)])
             yield pd.DataFrame({"owner": owners, "hash": found.view(np.int64)})
 
-    replies = gathered(recurring_hashes(texts, sent, fragments)).join(sizes, "owner")
+    replies = recurring_hashes(texts, sent, fragments).join(sizes, "owner")
     rare = cut_lineage(replies.select("owner", "n", "n_even", "hashes", "counts")
                        .mapInPandas(rarest, "owner long, hash long"))
     leaders = rare.groupBy("hash").agg(F.min("owner").alias("leader"), F.count(F.lit(1)).alias("many")).where("many > 1")
@@ -124,22 +124,16 @@ def similar_links(texts: DataFrame, groups: DataFrame, percent: int, fragments:
     return texts.join(members, "owner").withColumn("unit", unit).groupBy("unit").applyInPandas(link, "a long, b long")
 
 
-def near_duplicates(rows: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75,
-                    fragments: int = 64) -> DataFrame:
-    """(``doc_id``, ``n_shingles``, ``component_id``) of each row.
-
-    Two documents are linked when their sets of 5-word shingles have a Jaccard similarity of at
-    least ``percent`` / 100. ``component_id`` is the smallest id reachable by links, the own one
-    included. Documents without words link with nothing, not even each other; equal texts are
-    one owner of shingles, however often they occur. Other columns are not read.
-    """
+def duplicate_classes(rows: DataFrame, doc_id: str, text: str, percent: int, fragments: int) -> tuple[DataFrame, DataFrame]:
+    """((``doc_id``, ``owner``, ``n``) of each row, (``owner``, ``component_id``, ``kept_owner``) of each
+    text with words). Equal texts are one owner; a class's kept owner has its smallest id."""
     def measure(texts: pd.Series) -> pd.DataFrame:
         sets = [word_shingles(t) for t in texts]
         return pd.DataFrame({"n": [len(s) for s in sets], "n_even": [int(even(s).sum()) for s in sets]})
 
-    texts = rows.select(F.xxhash64(F.coalesce(text, F.lit(""))).alias("owner"), F.col(text).alias("text"))
+    texts = rows.select(text_owner(F.col(text)).alias("owner"), F.col(text).alias("text"))
     measured = cut_lineage(rows.select(
-        F.col(doc_id).alias("doc_id"), F.xxhash64(F.coalesce(text, F.lit(""))).alias("owner"),
+        F.col(doc_id).alias("doc_id"), text_owner(F.col(text)).alias("owner"),
         F.pandas_udf(measure, "n long, n_even long")(F.col(text)).alias("m")).select("doc_id", "owner", "m.*"))
     owners = measured.where("n > 0").groupBy("owner").agg(F.first("n").alias("n"), F.first("n_even").alias("n_even"),
                                                           F.min("doc_id").alias("least"))
@@ -147,7 +141,38 @@ def near_duplicates(rows: DataFrame, doc_id: str = "doc_id", text: str = "text",
     links = connected_components(similar_links(texts, groups, percent, fragments))
     classes = owners.join(links.withColumnRenamed("node", "owner"), "owner", "left")
     classes = classes.select("owner", "least", F.coalesce("component", "owner").alias("class"))
-    names = classes.groupBy("class").agg(F.min("least").alias("component_id"))
-    found = classes.join(names, "class").select("owner", "component_id")
-    return (measured.join(found, "owner", "left")
+    best = F.min(F.struct(F.isnull("least").alias("none"), "least", "owner"))
+    names = classes.groupBy("class").agg(best.alias("best"))
+    return measured, classes.join(names, "class").select(
+        "owner", F.col("best.least").alias("component_id"), F.col("best.owner").alias("kept_owner"))
+
+
+def text_owner(text: Column) -> Column:
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def near_duplicates(rows: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75,
+                    fragments: int = 64) -> DataFrame:
+    """(``doc_id``, ``n_shingles``, ``component_id``) of each row.
+
+    Two documents are linked when their sets of 5-word shingles have a Jaccard similarity of at
+    least ``percent`` / 100. ``component_id`` is the smallest id reachable by links, the own one
+    included; null ids come last. Documents without words link with nothing, not even each other.
+    Other columns are not read. An empty table gives no rows.
+    """
+    measured, classes = duplicate_classes(rows, doc_id, text, percent, fragments)
+    return (measured.join(classes, "owner", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def keep_one_of_each(rows: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75,
+                     fragments: int = 64) -> DataFrame:
+    """``rows`` with one row of each near-duplicate class, that of the smallest id; all rows without
+    words stay. Columns are those of ``rows``."""
+    _, classes = duplicate_classes(rows, doc_id, text, percent, fragments)
+    known = rows.withColumn("__owner", text_owner(F.col(text)))
+    kept = classes.where("owner = kept_owner").select(F.col("owner").alias("__owner"),
+                                                      F.col("component_id").alias("__least"))
+    chosen = known.join(kept, "__owner").where(F.col(doc_id).eqNullSafe(F.col("__least"))).dropDuplicates(["__owner"])
+    wordless = known.where(~F.coalesce(F.col(text), F.lit("")).rlike(r"[^\x20\x09-\x0D]"))
+    return chosen.select(*rows.columns).union(wordless.select(*rows.columns))

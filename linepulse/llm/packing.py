@@ -113,10 +113,11 @@ def pack_documents(rows: DataFrame, tokenizer_file: str, doc_id: str = "doc_id",
     be in different tasks. Other columns are not read. An empty table gives no rows.
     """
     position = F.pandas_udf(curve_positions, "long")
-    placed = (rows.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    kind = dict(rows.select(doc_id).dtypes)[doc_id]
+    # ids travel as text, as pandas would turn whole numbers with nulls among them into floats
+    placed = (rows.select(F.col(doc_id).cast("string").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
               .withColumn("__curve", position("text")).withColumn("__tie", F.xxhash64("doc_id")))
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"] + ["ids"] * with_ids
-    kind = dict(rows.select(doc_id).dtypes)[doc_id]
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store = chunk_ids(tokenizer_file)
@@ -125,18 +126,18 @@ def pack_documents(rows: DataFrame, tokenizer_file: str, doc_id: str = "doc_id",
 
         def taken() -> pd.DataFrame:
             done, packer.done = packer.done, []
-            frame = pd.DataFrame(done, columns=names)
-            return frame.astype({"doc_id": "Int64"}) if kind in ("bigint", "int") else frame
+            return pd.DataFrame(done, columns=names)
 
         for batch in batches:
-            for one, words in zip(batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None), batch["text"]):
+            for one, words in zip(batch["doc_id"], batch["text"]):
                 packer.add(one, store.of_text(words) + end)
                 if len(packer.done) >= 20_000:
                     yield taken()
         packer.finish()
         yield taken()
 
-    schema = (f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
+    schema = ("doc_id string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
               "offset long" + ", ids array<int>" * with_ids)
     return (placed.repartitionByRange("__curve", "__tie").sortWithinPartitions("__curve", "__tie")
-            .select("doc_id", "text").mapInPandas(pack, schema))
+            .select("doc_id", "text").mapInPandas(pack, schema)
+            .withColumn("doc_id", F.col("doc_id").cast(kind)))

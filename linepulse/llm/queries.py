@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linepulse.llm import inner_product, jaccard, mixing, packing, quality, secret_scan, sharding, toxicity, vantage
+from linepulse.llm import inner_product, jaccard, mixing, packing, quality, repeats, secret_scan, sharding, toxicity, vantage
 from linepulse.llm.labelled import labelled_sample
 
 FIT_ROWS = 10_000
@@ -114,3 +114,11 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class of every document, by 5-word shingles at a similarity of 0.75."""
     return jaccard.near_duplicates(_table(spark, folder, "documents"), fragments=_slices(spark))
+
+
+def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    left = repeats.remove_repeats(_table(spark, folder, "documents"), fragments=_slices(spark))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))

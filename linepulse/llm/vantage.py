@@ -83,7 +83,7 @@ class VantageTree:
         return row, names[row, column], near[row, column]
 
 
-def search_nearest(rows: DataFrame, is_query: Column, k: int, factor: float = 0.25, vec_id: str = "vec_id",
+def search_nearest(rows: DataFrame, is_query: Column, k: int, factor: float = 0.5, vec_id: str = "vec_id",
                    vector: str = "embedding") -> DataFrame:
     """(``query_id``, ``rank``, ``vec_id``, ``score``) of each query's ``k`` nearest vectors found.
 
