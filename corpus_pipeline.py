@@ -27,7 +27,7 @@ def reject_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group whose 5-word shingles agree to 75 % or more."""
-    return jaccard.keep_one_of_each(docs, fragments=_slices(spark))
+    return jaccard.keep_one_of_each(docs, fragments=2 * _slices(spark))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

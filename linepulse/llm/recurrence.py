@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-BATCH_HASHES = 1_000_000
+BATCH_HASHES = 500_000
 MANY = 32
 COMMON = np.uint32(0xFFFFFFFF)
 PACKED = ["slot", "hashes", "names", "place", "counts", "first"]
@@ -74,8 +74,10 @@ def recurring_hashes(rows: DataFrame, hashes_of: Callable[[tuple], np.ndarray],
     hash; ``COMMON`` if a batch held ``MANY`` or more); ``first``, true for one owner of each hash
     (for a common hash, one in each batch).
     """
+    ranges = max(1, fragments // 2)  # of owners, to gather their replies
+
     def reply_slots(owners: np.ndarray) -> np.ndarray:
-        return -1 - _slots(owners.view(np.uint64), fragments)
+        return -1 - _slots(owners.view(np.uint64), ranges)
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting: list[tuple[int, np.ndarray]] = []

@@ -45,7 +45,7 @@ class Runs:
         least = np.minimum(least[:windows], least[width - reached:width - reached + windows])
         self.starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
         self.ends = np.append(self.starts[1:], windows)
-        self.inner = least[self.starts]
+        self.inner = mixed(least[self.starts] + np.uint64(2))  # smallest hashes crowd at zero; this spreads them
         # a run goes on past its smallest inner string only if that occurs in it again
         past = np.flatnonzero((inner[:windows - 1] == least[:-1]) & (least[1:] == least[:-1]))
         self.periodic = np.zeros(len(self.starts), bool)
@@ -132,13 +132,14 @@ def remove_repeats(rows: DataFrame, doc_id: str = "doc_id", text: str = "text",
     judged = texts.join(told, "owner", "left")
 
     def unsettled(values: tuple) -> np.ndarray:
-        text, hashes, counts, first = values
+        text, _, hashes, counts, first = values
         if hashes is None:
             return np.zeros(0, np.uint64)
         runs = Runs(text, span)
         return np.unique(runs.suffixes(runs.sorted_out(hashes, counts, first)[1], splitters)[1])
 
-    found = recurring_hashes(judged.select("owner", "text", "hashes", "counts", "first"), unsettled, fragments)
+    # with the same columns as below, the texts are shuffled once for both
+    found = recurring_hashes(judged.select("owner", "text", "copies", "hashes", "counts", "first"), unsettled, fragments)
 
     def cut(batches):
         for batch in batches:
