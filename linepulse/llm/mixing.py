@@ -59,7 +59,8 @@ def mix_sources(rows: DataFrame, size: Column, source: str = "source", key: tupl
     keyed = (rows.withColumn("size", size.cast("long"))
              .withColumn("__none", F.col(source).isNull())
              .withColumn("__source", F.coalesce(F.col(source).cast("string"), F.lit("")))
-             .withColumn("__key", F.xxhash64(F.lit(seed), *key)))
+             .withColumn("__key", F.xxhash64(F.lit(seed), *key))
+             .withColumn("__tie", F.xxhash64(F.lit(seed + 1), *key)))
     # the keys are uniform, so ranges of equal width hold equal shares of a source
     keyed = keyed.withColumn("__range", F.pmod(F.shiftrightunsigned("__key", 16), F.lit(ranges)).cast("int"))
     group = ["__none", "__source", "__range"]
@@ -69,7 +70,7 @@ def mix_sources(rows: DataFrame, size: Column, source: str = "source", key: tupl
     targets = source_targets(
         sums.groupBy("__none", "__source").agg(F.sum("__range_size").alias("source_size")), weights, max_epochs)
     plan = starts.join(targets, ["__none", "__source"]).drop("__range_size")
-    inside = (Window.partitionBy(*group).orderBy("__key", "size", *key)
+    inside = (Window.partitionBy(*group).orderBy("__key", "__tie", "size")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     budget = F.round("target").cast("long")
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(F.lit(0)).cast("long")
@@ -77,7 +78,7 @@ def mix_sources(rows: DataFrame, size: Column, source: str = "source", key: tupl
     rest = budget - epochs * F.col("source_size") - ahead_of_row
     return (keyed.drop("source_size", "target", "taken").join(plan, group)
             .withColumn("taken", epochs * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest)))
-            .drop("__key", "__start", *group))
+            .drop("__key", "__tie", "__start", *group))
 
 
 def apply_mix(mixed: DataFrame) -> DataFrame:
