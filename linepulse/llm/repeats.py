@@ -22,7 +22,6 @@ from linepulse.llm.recurrence import COMMON, recurring_hashes
 from linepulse.session import cut_lineage
 
 SPLITTERS = 65_535
-SAMPLE_TEXTS = 400
 
 
 class Runs:
@@ -92,16 +91,15 @@ def leading_bytes(raw: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def sampled_splitters(texts: DataFrame, span: int) -> np.ndarray:
-    """Sorted leading bytes that cut the suffixes of a bounded sample of texts into equal ranges.
+    """Sorted leading bytes of at most ``SPLITTERS`` random suffixes, which cut all suffixes into ranges.
 
     They decide how evenly suffixes spread, not which repeats are found.
     """
-    sample = texts.where(F.octet_length("text") >= span).orderBy("owner").select("text").limit(SAMPLE_TEXTS).collect()
-    rng = np.random.default_rng(1)
-    leads = [leading_bytes(raw, rng.integers(0, len(raw) - 7, 1000))
-             for raw in (np.frombuffer(r["text"].encode(), np.uint8) for r in sample)]
-    return np.unique(np.quantile(np.sort(np.concatenate(leads)), np.linspace(0, 1, SPLITTERS), method="nearest")
-                     ) if leads else np.zeros(0, np.uint64)
+    raw = F.col("text").cast("binary")
+    place = F.pmod(F.xxhash64("owner"), F.octet_length("text") - 7).cast("int") + 1
+    leads = texts.where(F.octet_length("text") >= span).select("owner", F.substring(raw, place, F.lit(8)).alias("lead"))
+    picked = leads.groupBy(F.pmod("owner", F.lit(SPLITTERS))).agg(F.min_by("lead", "owner").alias("lead")).collect()
+    return np.unique(np.frombuffer(b"".join(r["lead"] for r in picked), ">u8").astype(np.uint64))
 
 
 def covered(windows: np.ndarray, span: int, size: int) -> list[tuple[int, int]]:
