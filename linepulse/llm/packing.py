@@ -21,6 +21,7 @@ from linepulse.llm.tokens import chunk_ids
 DIMENSIONS = 3
 BITS = 16
 BUCKETS = 256
+HELD_TOKENS = 1_000_000  # packed before a task passes them on
 
 
 def hashed_vector(text: str) -> np.ndarray:
@@ -70,6 +71,7 @@ class _Packer:
         self.open: list[tuple] = []
         self.filled = 0
         self.done: list[tuple] = []
+        self.held = 0
 
     def add(self, doc_id, ids: bytes) -> None:
         tokens, start = len(ids) // 4, 0
@@ -90,6 +92,7 @@ class _Packer:
                 self.done.append((doc_id, start, take, zlib.crc32(part), tokens, self.next_id, offset)
                                  + ((np.frombuffer(part, "<u4").astype("int32"),) if self.with_ids else ()))
                 offset += take
+                self.held += take
             if take < len(ids) // 4:
                 rest.append((doc_id, start + take, ids[4 * take:], tokens))
         self.open, self.filled, self.next_id = rest, self.filled - size, self.next_id + 1
@@ -125,13 +128,13 @@ def pack_documents(rows: DataFrame, tokenizer_file: str, doc_id: str = "doc_id",
         packer = _Packer(length, TaskContext.get().partitionId() << 40, with_ids)
 
         def taken() -> pd.DataFrame:
-            done, packer.done = packer.done, []
+            done, packer.done, packer.held = packer.done, [], 0
             return pd.DataFrame(done, columns=names)
 
         for batch in batches:
             for one, words in zip(batch["doc_id"], batch["text"]):
                 packer.add(one, store.of_text(words) + end)
-                if len(packer.done) >= 20_000:
+                if packer.held >= HELD_TOKENS:
                     yield taken()
         packer.finish()
         yield taken()
