@@ -59,8 +59,10 @@ def _label_scale(train: DataFrame, label: str) -> tuple[int, float]:
 
 
 def _lsq(label: str, reg: float = 0.0) -> LinearRegression:
+    # where inputs depend on each other, the solver iterates over the normal equations (not the data);
+    # tight bounds bring it to the least-squares minimum
     return LinearRegression(featuresCol="features", labelCol=label, regParam=reg, elasticNetParam=0.0,
-                            solver="normal", standardization=False, fitIntercept=True)
+                            solver="normal", standardization=False, fitIntercept=True, maxIter=20_000, tol=1e-14)
 
 
 def make_pipeline(family: str, label: str, params: dict, train: DataFrame, features: int) -> Pipeline:

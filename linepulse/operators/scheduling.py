@@ -30,6 +30,10 @@ EXACT_LIMIT = 5
 SEQUENCE_SCHEMA = "plan_id bigint, rank int, position int, pbt_h double, oee double"
 
 
+# casts alone would also take "1200d", "5f" and "NaN"
+NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+
+
 def _strip(c):
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
@@ -41,7 +45,8 @@ def plan_orders(order_plans: DataFrame) -> DataFrame:
     tokens = F.split(F.col("piece"), r"\s+")
     return rows.select("plan_id", F.col("position").cast("int").alias("position"), "line", "start_product",
                        F.try_element_at(tokens, F.lit(1)).alias("product_code"),
-                       F.try_element_at(tokens, F.lit(2)).try_cast("double").alias("order_quantity"))
+                       F.when(F.try_element_at(tokens, F.lit(2)).rlike(NUMBER), F.try_element_at(tokens, F.lit(2)))
+                       .try_cast("double").alias("order_quantity"))
 
 
 def changeover_hours(pairs: DataFrame, percentiles: DataFrame, historic: DataFrame,

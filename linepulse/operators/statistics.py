@@ -27,9 +27,13 @@ def histograms(values: DataFrame, bins: int = N_BINS) -> DataFrame:
     span = F.col("hi") - F.col("lo")
     idx = F.when(span == 0, F.lit(0)).otherwise(
         F.least(F.floor((F.col("v") - F.col("lo")) / span * bins), F.lit(bins - 1))).cast("int")
-    counts = v.join(bounds, "measure").groupBy("measure", idx.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    # rounding can put a value next to an edge one bin off; the reported bounds decide
+    width = span / bins
+    edge = lambda i: F.col("lo") + i * width
+    bin_ = F.when((F.col("near") < bins - 1) & (F.col("v") >= edge(F.col("near") + 1)), F.col("near") + 1).when(
+        (F.col("near") > 0) & (F.col("v") < edge(F.col("near"))), F.col("near") - 1).otherwise(F.col("near"))
+    counts = v.join(bounds, "measure").withColumn("near", idx).groupBy("measure", bin_.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = bounds.select("measure", "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    width = (F.col("hi") - F.col("lo")) / bins
     return (grid.join(counts, ["measure", "bin"], "left")
             .select("measure", "bin", (F.col("lo") + F.col("bin") * width).alias("lower"),
                     (F.col("lo") + (F.col("bin") + 1) * width).alias("upper"),
@@ -91,11 +95,11 @@ v AS (SELECT 'avail' AS measure, avail AS v FROM u UNION ALL SELECT 'perf', perf
       UNION ALL SELECT 'order_quantity', order_quantity FROM {t}),
 w AS (SELECT * FROM v WHERE v IS NOT NULL),
 b AS (SELECT measure, min(v) AS lo, max(v) AS hi FROM w GROUP BY measure),
-c AS (SELECT w.measure,
-        CAST(CASE WHEN hi = lo THEN 0 ELSE least(floor((v - lo) / (hi - lo) * 100), 99) END AS INT) AS bin,
-        count(*) AS n
-      FROM w JOIN b ON w.measure = b.measure GROUP BY 1, 2),
-g AS (SELECT measure, lo, hi, CAST(unnest(range(0, 100)) AS INT) AS bin FROM b)
+g AS (SELECT measure, lo, hi, CAST(unnest(range(0, 100)) AS INT) AS bin FROM b),
+c AS (SELECT g.measure, g.bin, count(*) AS n FROM w JOIN g ON w.measure = g.measure
+       AND (v >= lo + g.bin * ((hi - lo) / 100) OR g.bin = 0)
+       AND (v < lo + (g.bin + 1) * ((hi - lo) / 100) AND hi > lo OR g.bin = CASE WHEN hi > lo THEN 99 ELSE 0 END)
+      GROUP BY 1, 2)
 SELECT g.measure, g.bin, lo + g.bin * ((hi - lo) / 100) AS lower, lo + (g.bin + 1) * ((hi - lo) / 100) AS upper,
        CAST(coalesce(n, 0) AS BIGINT) AS count
 FROM g LEFT JOIN c ON g.measure = c.measure AND g.bin = c.bin

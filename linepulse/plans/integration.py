@@ -4,8 +4,8 @@ One row per usable (order, product, line): KPIs and their sums, product group, s
 time and predecessor on the line, unambiguous quantity, state durations per
 category (a map, since categories come from the dimension), the three stop times in
 hours, the maintenance flag, packaging sizes and setup attributes. A product with
-several packaging sizes contributes its smallest (width, length, depth, ...) row,
-so the joins never multiply orders.
+several packaging sizes has them all in ``packaging_sizes``; the single columns hold
+its most complete size, the smallest of several. So the joins never multiply orders.
 """
 
 from __future__ import annotations
@@ -26,9 +26,12 @@ DATASET = "integrated_orders"
 
 
 def one_size_per_product(packaging: DataFrame) -> DataFrame:
+    missing = sum((F.isnull(c).cast("int") for c in md.DIMENSION_COLUMNS), F.lit(0))
+    size = F.struct(*md.DIMENSION_COLUMNS)
     return (packaging.groupBy("product_code")
-            .agg(F.min(F.struct(*md.DIMENSION_COLUMNS)).alias("s"))
-            .select("product_code", *[F.col(f"s.{c}").alias(c) for c in md.DIMENSION_COLUMNS]))
+            .agg(F.min(F.struct(missing.alias("missing"), *md.DIMENSION_COLUMNS)).alias("s"),
+                 F.sort_array(F.collect_set(F.when(missing < len(md.DIMENSION_COLUMNS), size))).alias("packaging_sizes"))
+            .select("product_code", *[F.col(f"s.{c}").alias(c) for c in md.DIMENSION_COLUMNS], "packaging_sizes"))
 
 
 def integrated_orders_frame(jobs: FeatureJobs) -> DataFrame:

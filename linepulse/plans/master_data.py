@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linepulse.operators import master_data as md
 from linepulse.operators import profile
 from linepulse.plans.orders import OrderJobs
+from linepulse.session import fresh_dir
 from linepulse.sources.tables import MesTables
 
 
@@ -52,9 +53,12 @@ def dangling_references(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mes_input_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that break each entry rule. The rows themselves are written to a new quarantine folder
+    in the shared folder, one table each."""
     t = MesTables(spark, root)
-    return profile.input_rule_counts({"mda_state": t.mda_state, "mda_counter": t.mda_counter,
-                                      "mes_segment": t.mes_segment})
+    tables = {"mda_state": t.mda_state, "mda_counter": t.mda_counter, "mes_segment": t.mes_segment}
+    profile.quarantine(tables, fresh_dir(spark, "quarantine"))
+    return profile.input_rule_counts(tables)
 
 
 def stop_hours_by_line(spark: SparkSession, root: str) -> DataFrame:

@@ -23,5 +23,5 @@ def mes_snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
     return ingest_tables(spark, root, store, datetime.datetime.now())
 
 
-def latest(spark: SparkSession, store: str, table: str) -> DataFrame | None:
+def latest(spark: SparkSession, store: str, table: str) -> DataFrame:
     return read_latest_snapshot(spark, store, table)

@@ -85,12 +85,9 @@ def cut_lineage(df):
 
     Used where a result is read many times (iterative searches), so later jobs neither
     recompute a long plan nor depend on executors that may be gone. A cluster session
-    without a configured checkpoint folder gets the DataFrame back unchanged.
+    needs a configured checkpoint folder.
     """
     spark = df.sparkSession
-    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-            or spark.sparkContext.master.startswith("local")):
-        return df
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
     return df.checkpoint(eager=True)

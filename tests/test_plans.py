@@ -34,7 +34,7 @@ def test_hot_segment_with_a_third_of_all_states(spark, small_root):
     # made-up skew for the test: one segment's first state is repeated until it holds a third of all rows
     work = tempfile.mkdtemp(prefix="hot-segment-")
     for path in glob.glob(os.path.join(small_root, "*.parquet")):
-        shutil.copy(path, work)
+        shutil.copyfile(path, os.path.join(work, os.path.basename(path)))
     states = pq.read_table(os.path.join(small_root, "mda_state.parquet")).to_pandas()
     hot = states.iloc[[0]]
     extra = pd.concat([hot] * (len(states) // 2), ignore_index=True)
