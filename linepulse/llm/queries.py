@@ -118,7 +118,7 @@ def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur more than once."""
-    left = repeats.remove_repeats(_table(spark, folder, "documents"), fragments=2 * _slices(spark))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
-    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
-                       F.sha2("kept", 256).alias("kept_sha256"))
+    digest = ("n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+              F.sha2("kept", 256).alias("kept_sha256"))
+    return repeats.remove_repeats(_table(spark, folder, "documents"), fragments=2 * _slices(spark), columns=digest)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.llm.hashing import mixed, prefix_sums, substring_hashes
@@ -113,14 +113,16 @@ def covered(windows: np.ndarray, span: int, size: int) -> list[tuple[int, int]]:
 
 
 def remove_repeats(rows: DataFrame, doc_id: str = "doc_id", text: str = "text", span: int = 200,
-                   fragments: int = 64) -> DataFrame:
+                   fragments: int = 64, columns: tuple[Column | str, ...] = ("n_bytes", "spans", "kept")) -> DataFrame:
     """(``doc_id``, ``n_bytes``, ``spans``, ``kept``) of each row, with repeated strings removed.
 
     A byte of a text (as UTF-8; null is empty) goes if any ``span``-byte string that covers it also
     starts elsewhere, in the same text or another. Copies count as elsewhere, so of equal texts of
     ``span`` bytes or more none stays. ``spans`` holds the removed ranges (``start``, ``end``
     exclusive), as large as possible; ``kept`` the other bytes, which may break a character. Texts
-    below ``span`` bytes stay whole. Other columns are not read.
+    below ``span`` bytes stay whole. Other columns are not read. ``columns`` can ask for expressions
+    over the three instead; they are computed once for each distinct text, and only they are shuffled
+    to the rows that hold it.
     """
     owned = rows.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text")).withColumn(
         "owner", F.xxhash64("text"))
@@ -164,4 +166,4 @@ def remove_repeats(rows: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     left = (judged.join(found.select("owner", F.col("hashes").alias("repeated")), "owner", "left")
             .mapInPandas(cut, "owner long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"))
-    return owned.select("doc_id", "owner").join(left, "owner").drop("owner")
+    return owned.select("doc_id", "owner").join(left.select("owner", *columns), "owner").drop("owner")
