@@ -30,8 +30,10 @@ def histograms(values: DataFrame, bins: int = N_BINS) -> DataFrame:
     # rounding can put a value next to an edge one bin off; the reported bounds decide
     width = span / bins
     edge = lambda i: F.col("lo") + i * width
-    bin_ = F.when((F.col("near") < bins - 1) & (F.col("v") >= edge(F.col("near") + 1)), F.col("near") + 1).when(
-        (F.col("near") > 0) & (F.col("v") < edge(F.col("near"))), F.col("near") - 1).otherwise(F.col("near"))
+    near = F.col("near")
+    bin_ = (F.when(span == 0, F.lit(0))
+            .when((near < bins - 1) & (F.col("v") >= edge(near + 1)), near + 1)
+            .when((near > 0) & (F.col("v") < edge(near)), near - 1).otherwise(near))
     counts = v.join(bounds, "measure").withColumn("near", idx).groupBy("measure", bin_.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = bounds.select("measure", "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     return (grid.join(counts, ["measure", "bin"], "left")
