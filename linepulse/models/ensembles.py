@@ -1,0 +1,179 @@
+"""Boosted trees and forests, fitted on blocks of rows and averaged.
+
+The training rows are spread over blocks of about ``block_rows`` rows by a hash of their row id. Each
+block fits a whole ensemble in one task, and a prediction is the mean over the blocks' ensembles
+(pasting, after Breiman, 1999). Every row is used once, no task holds more than a block, and a fit is one
+Spark job at any size instead of several jobs for each level of each tree. Only the trees reach the
+Spark driver: about 100 KB for each block and 100 trees.
+
+Growth of a tree (``growth``):
+
+* ``depth``      every leaf is split down to ``max_depth``
+* ``leaf``       the leaf with the highest gain is split next, until there are ``leaves`` of them
+* ``symmetric``  all leaves of a level share one split
+
+With ``bagged``, the trees form a forest: each is fitted to the values themselves, on a bootstrap sample if
+``bootstrap`` is set, and they are averaged. Otherwise each tree is fitted to what the ones before left over.
+"""
+
+from __future__ import annotations
+
+import heapq
+import json
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BLOCK_ROWS = 200_000
+
+
+def _block_fitter(p: dict):
+    """applyInPandas function: one block's rows to the JSON text of its ensemble."""
+    l2, min_leaf, min_gain = float(p.get("l2", 1.0)), int(p.get("min_leaf", 1)), float(p.get("min_gain", 0.0))
+    max_depth, max_leaves = int(p.get("max_depth", 30)), int(p.get("leaves", 1 << 30))
+
+    def gains(codes, resid, rows, columns, bins):
+        """Loss reduction of each (column, bin) split of a leaf; -inf where a side would be too small."""
+        flat = (codes[np.ix_(rows, columns)] + np.arange(len(columns)) * bins).ravel()
+        shape = (len(columns), bins)
+        n = np.bincount(flat, minlength=shape[0] * bins).reshape(shape).cumsum(1)
+        s = np.bincount(flat, np.repeat(resid[rows], len(columns)), shape[0] * bins).reshape(shape).cumsum(1)
+        total = resid[rows].sum()
+        fits = (n >= max(min_leaf, 1)) & (len(rows) - n >= max(min_leaf, 1))
+        gain = (s ** 2 / np.maximum(n + l2, 1e-12) + (total - s) ** 2 / np.maximum(len(rows) - n + l2, 1e-12)
+                - total ** 2 / (len(rows) + l2))
+        return np.where(fits & (gain > min_gain), gain, -np.inf)
+
+    def grow(codes, resid, rows, columns, bins):
+        tree = []  # one [column, bin, left, right, value] per node; column -1 marks a leaf
+
+        def leaf(rows):
+            tree.append([-1, 0, 0, 0, float(resid[rows].sum() / (len(rows) + l2))])
+            return len(tree) - 1, rows
+
+        def split(node, rows, best):
+            column, cut = int(columns[best // bins]), int(best % bins)
+            low = codes[rows, column] <= cut
+            children = leaf(rows[low]), leaf(rows[~low])
+            tree[node][:4] = column, cut, children[0][0], children[1][0]
+            return children
+
+        if p.get("growth") == "symmetric":
+            level = [leaf(rows)]
+            for _ in range(max_depth):
+                each = [gains(codes, resid, r, columns, bins) for _, r in level]
+                shared = sum(np.where(np.isfinite(g), g, 0.0) for g in each)
+                best = int(shared.argmax())
+                if shared.flat[best] <= 0:
+                    break
+                level = [c for (node, r), g in zip(level, each)
+                         for c in (split(node, r, best) if np.isfinite(g.flat[best]) else [(node, r)])]
+            return tree
+        heap = []
+
+        def offer(node, rows, depth):
+            if depth < max_depth and len(rows) >= 2 * max(min_leaf, 1):
+                g = gains(codes, resid, rows, columns, bins)
+                best = int(g.argmax())
+                if np.isfinite(g.flat[best]):
+                    heapq.heappush(heap, (-float(g.flat[best]), node, depth, best, rows))
+
+        offer(*leaf(rows), 0)
+        leaves = 1
+        while heap and leaves < max_leaves:
+            _, node, depth, best, rows = heapq.heappop(heap)
+            for child in split(node, rows, best):
+                offer(*child, depth + 1)
+            leaves += 1
+        return tree
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["row_id", "y"])
+        x, y = np.stack(pdf["x"].to_numpy()), pdf["y"].to_numpy(dtype=float)
+        rng = np.random.default_rng(int(p.get("seed", 42)))
+        steps = np.linspace(0, 1, int(p.get("borders", 254)) + 2)[1:-1]
+        borders = [np.unique(np.quantile(c, steps, method="lower")) for c in x.T]
+        codes = np.stack([np.searchsorted(b, c) for b, c in zip(borders, x.T)], axis=1)
+        bins = max(len(b) for b in borders) + 1
+        n, width = x.shape
+        base = float(y.mean())
+        fitted, trees = np.full(n, base), []
+        bagged = bool(p.get("bagged"))
+        rate = 1.0 / int(p["trees"]) if bagged else float(p["rate"])
+        for _ in range(int(p["trees"])):
+            rows = (rng.integers(n, size=n) if p.get("bootstrap")
+                    else np.flatnonzero(rng.random(n) < float(p.get("row_sample", 1.0))))
+            columns = np.sort(rng.permutation(width)[:max(1, math.ceil(width * float(p.get("feature_sample", 1.0))))])
+            if not len(rows):
+                continue
+            tree = grow(codes, y - (base if bagged else fitted), rows, columns, bins)
+            column, cut, left, right, value = (np.array(v) for v in zip(*tree))
+            at = np.zeros(n, dtype=int)
+            while (column[at] >= 0).any():
+                inner = column[at] >= 0
+                low = codes[np.arange(n), np.maximum(column[at], 0)] <= cut[at]
+                at = np.where(inner, np.where(low, left[at], right[at]), at)
+            value = value * rate
+            fitted += value[at]
+            limit = [float(borders[c][k]) if c >= 0 else 0.0 for c, k in zip(column, cut)]
+            trees.append([column.tolist(), limit, left.tolist(), right.tolist(), value.tolist()])
+        return pd.DataFrame({"ensemble": [json.dumps({"base": base, "trees": trees})]})
+
+    return fit
+
+
+def _scorer(ensembles: list[dict]):
+    """Pandas function: feature arrays to the mean prediction of the ensembles."""
+    trees = [[np.array(part) for part in tree] for e in ensembles for tree in e["trees"]]
+    base = sum(e["base"] for e in ensembles)
+    blocks = len(ensembles)
+
+    def score(features: pd.Series) -> pd.Series:
+        if not len(features):
+            return pd.Series([], dtype=float)
+        x = np.stack(features.to_numpy())
+        row, out = np.arange(len(x)), np.full(len(x), base)
+        for column, limit, left, right, value in trees:
+            at = np.zeros(len(x), dtype=int)
+            while (column[at] >= 0).any():
+                low = x[row, np.maximum(column[at], 0)] <= limit[at]
+                at = np.where(column[at] >= 0, np.where(low, left[at], right[at]), at)
+            out += value[at]
+        return pd.Series(out / blocks)
+
+    return score
+
+
+class TreeEnsembleModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds ``prediction``. The ensembles are a parameter, so the model saves and loads with its pipeline."""
+
+    ensembles = Param(Params._dummy(), "ensembles", "one ensemble (JSON) per block",
+                      typeConverter=TypeConverters.toListString)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        score = _scorer([json.loads(e) for e in self.getOrDefault(self.ensembles)])
+        return dataset.withColumn("prediction", F.pandas_udf(score, "double")(vector_to_array("features")))
+
+
+class TreeEnsemble(Estimator):
+    """Needs the columns ``row_id``, ``features`` and the label."""
+
+    def __init__(self, label: str, params: dict):
+        super().__init__()
+        self.label = label
+        self.params_ = params
+
+    def _fit(self, dataset: DataFrame) -> TreeEnsembleModel:
+        rows = dataset.select("row_id", vector_to_array("features").alias("x"), F.col(self.label).cast("double").alias("y"))
+        blocks = max(1, math.ceil(rows.count() / int(self.params_.get("block_rows", BLOCK_ROWS))))
+        fitted = (rows.groupBy(F.pmod(F.xxhash64("row_id"), F.lit(blocks)).alias("block"))
+                  .applyInPandas(_block_fitter(self.params_), "ensemble string"))
+        model = TreeEnsembleModel()
+        return model._set(ensembles=sorted(r["ensemble"] for r in fitted.collect()))

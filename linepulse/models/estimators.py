@@ -1,4 +1,4 @@
-"""Custom model families trained data-parallel on Spark, exported as SQL stages.
+"""Custom model families trained data-parallel on Spark, scored in Arrow batches.
 
 * KernelRegressor: epsilon-insensitive regression on random Fourier features of an
   RBF kernel (Rahimi and Recht, 2007) or on the raw scaled inputs. Least squares on
@@ -10,35 +10,53 @@
   an inner validation part of the training rows (never the holdout) drives early
   stopping, and the best weights are kept.
 
-Partitions compute with NumPy in ``mapInPandas``; only weights and sums reach the
-Spark driver. A fitted model is a ``PipelineModel`` of built-in ``SQLTransformer``
-stages over the named input columns, so it saves, loads and scores like any other.
+Partitions compute with NumPy in ``mapInPandas``; only weights and sums reach the Spark driver.
 """
 
 from __future__ import annotations
 
+import json
 import math
 
 import numpy as np
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.feature import SQLTransformer
+import pandas as pd
+from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _names(dataset: DataFrame) -> list[str]:
-    attrs = dataset.schema["features"].metadata.get("ml_attr", {}).get("attrs", {})
-    cols = sorted((a["idx"], a["name"]) for group in attrs.values() for a in group)
-    return [n for _, n in cols]
+class LayeredModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds ``prediction``: scaled inputs passed through layers of weights, bias and activation.
 
+    The arrays are a parameter (JSON), so the model saves and loads with its pipeline.
+    """
 
-def _q(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    network = Param(Params._dummy(), "network", "mean, sd and layers as JSON", typeConverter=TypeConverters.toString)
 
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        spec = json.loads(self.getOrDefault(self.network))
+        mean, sd = np.array(spec["mean"]), np.array(spec["sd"])
+        layers = [(np.array(w), np.array(b), kind) for w, b, kind in spec["layers"]]
 
-def _num(v: float) -> str:
-    return repr(float(v)) if math.isfinite(v) else "0.0"
+        def score(features: pd.Series) -> pd.Series:
+            if not len(features):
+                return pd.Series([], dtype=float)
+            x = (np.stack(features.to_numpy()) - mean) / sd
+            for w, b, kind in layers:
+                x = x @ w + b
+                x = np.cos(x) if kind == "cos" else np.maximum(x, 0) if kind == "relu" else x
+            return pd.Series(x.ravel())
+
+        return dataset.withColumn("prediction", F.pandas_udf(score, "double")(vector_to_array("features")))
+
+
+def _layered(mean, sd, layers) -> LayeredModel:
+    spec = {"mean": np.asarray(mean).tolist(), "sd": np.asarray(sd).tolist(),
+            "layers": [(np.asarray(w).tolist(), np.asarray(b).tolist(), kind) for w, b, kind in layers]}
+    return LayeredModel()._set(network=json.dumps(spec))
 
 
 def _partition_sums(kind: str, state: dict):
@@ -98,12 +116,14 @@ class KernelRegressor(Estimator):
         self.label = label
         self.params_ = params
 
-    def _fit(self, dataset: DataFrame) -> PipelineModel:
+    def _fit(self, dataset: DataFrame) -> LayeredModel:
         p = self.params_
-        names = _names(dataset)
-        df = _training_frame(dataset, self.label).persist()
+        # epsilon counts in deviations of the label, so it means the same for a ratio and for hours
+        y_mean, y_sd = dataset.agg(F.avg(self.label), F.stddev_pop(self.label)).first()
+        y_sd = y_sd or 1.0
+        df = _training_frame(dataset, self.label).withColumn("y", (F.col("y") - y_mean) / y_sd).persist()
         try:
-            dim = len(names)
+            dim = dataset.select("features").first()[0].size
             mom = _reduce(df, "moments", {"p": dim})
             n = mom[0]
             mean = mom[1:dim + 1] / n
@@ -138,32 +158,17 @@ class KernelRegressor(Estimator):
                 w = w - 0.01 * (m1 / (1 - 0.9 ** step)) / (np.sqrt(m2 / (1 - 0.999 ** step)) + 1e-8)
         finally:
             df.unpersist()
-        return _kernel_model(names, state, best_w)
-
-
-def _scaled(names, mean, sd) -> list[str]:
-    return [f"(({_q(c)} - {_num(m)}) / {_num(s)})" for c, m, s in zip(names, mean, sd)]
-
-
-def _dot(terms: list[str], weights, bias: float) -> str:
-    parts = [f"{_num(wt)} * {t}" for wt, t in zip(weights, terms) if wt != 0.0]
-    return " + ".join([_num(bias), *parts])
+        best_w = best_w * y_sd
+        best_w[-1] += y_mean
+        return _kernel_model(state, best_w)
 
 
-def _kernel_model(names, state, w) -> PipelineModel:
-    x = _scaled(names, state["mean"], state["sd"])
+def _kernel_model(state, w) -> LayeredModel:
     if state["W"] is None:
-        expr = _dot(x, w[:-1], w[-1])
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, {expr} AS prediction FROM __THIS__")])
-    d = state["W"].shape[0]
-    scale = math.sqrt(2.0 / d)
-    feats = [f"cos({_dot(x, state['W'][i], state['b'][i])})" for i in range(d)]
-    stage1 = SQLTransformer(statement="SELECT *, " + ", ".join(f"{f} AS __rff{i}" for i, f in enumerate(feats))
-                            + " FROM __THIS__")
-    expr = _dot([f"__rff{i}" for i in range(d)], w[:-1] * scale, w[-1])
-    drop = ", ".join(f"__rff{i}" for i in range(d))
-    stage2 = SQLTransformer(statement=f"SELECT * EXCEPT ({drop}), {expr} AS prediction FROM __THIS__")
-    return PipelineModel([stage1, stage2])
+        return _layered(state["mean"], state["sd"], [(w[:-1, None], w[-1:], "linear")])
+    scale = math.sqrt(2.0 / state["W"].shape[0])
+    return _layered(state["mean"], state["sd"], [(state["W"].T, state["b"], "cos"),
+                                                 (w[:-1, None] * scale, w[-1:], "linear")])
 
 
 def _network_rounds(state: dict):
@@ -228,19 +233,21 @@ class NetworkRegressor(Estimator):
         self.label = label
         self.params_ = params
 
-    def _fit(self, dataset: DataFrame) -> PipelineModel:
+    def _fit(self, dataset: DataFrame) -> LayeredModel:
         p = self.params_
-        names = _names(dataset)
-        dim, hid = len(names), int(p.get("hidden", 20))
+        dim, hid = dataset.select("features").first()[0].size, int(p.get("hidden", 20))
         local = int(p.get("local_epochs", 20))
         rounds = max(1, int(p.get("epochs", 2000)) // local)
         patience = max(1, int(p.get("patience", 100)) // local)
         rng = np.random.default_rng(int(p.get("seed", 42)))
         shapes = [(dim, hid), (hid, hid), (hid, 1)]
         weights = [(rng.normal(0, math.sqrt(2.0 / a), size=(a, b)), np.zeros(b)) for a, b in shapes]
+        weights[-1] = (np.zeros((hid, 1)), np.zeros(1))  # starts at the mean of the label
+        y_mean, y_sd = dataset.agg(F.avg(self.label), F.stddev_pop(self.label)).first()
+        y_sd = y_sd or 1.0
         inner = (F.abs(F.xxhash64(F.lit(int(p.get("seed", 42))), "row_id")) % 10) == 0
         df = (dataset.where(F.col(self.label).isNotNull())
-              .select(vector_to_array("features").alias("x"), F.col(self.label).cast("double").alias("y"),
+              .select(vector_to_array("features").alias("x"), ((F.col(self.label) - y_mean) / y_sd).alias("y"),
                       inner.alias("val")).persist())
         try:
             mom = _reduce(df.select("x", "y"), "moments", {"p": dim})
@@ -273,20 +280,5 @@ class NetworkRegressor(Estimator):
                     weights.append((w, bias))
         finally:
             df.unpersist()
-        return _network_model(names, mean, sd, best)
-
-
-def _network_model(names, mean, sd, ws) -> PipelineModel:
-    x = _scaled(names, mean, sd)
-    (w1, b1), (w2, b2), (w3, b3) = ws
-    h1 = [f"greatest(0.0, {_dot(x, w1[:, j], b1[j])}) AS __h1_{j}" for j in range(w1.shape[1])]
-    h2 = [f"greatest(0.0, {_dot([f'__h1_{i}' for i in range(w1.shape[1])], w2[:, j], b2[j])}) AS __h2_{j}"
-          for j in range(w2.shape[1])]
-    out = _dot([f"__h2_{i}" for i in range(w2.shape[1])], w3[:, 0], b3[0])
-    drop1 = ", ".join(f"__h1_{j}" for j in range(w1.shape[1]))
-    drop2 = ", ".join(f"__h2_{j}" for j in range(w2.shape[1]))
-    return PipelineModel([
-        SQLTransformer(statement="SELECT *, " + ", ".join(h1) + " FROM __THIS__"),
-        SQLTransformer(statement=f"SELECT * EXCEPT ({drop1}), " + ", ".join(h2) + " FROM __THIS__"),
-        SQLTransformer(statement=f"SELECT * EXCEPT ({drop2}), {out} AS prediction FROM __THIS__"),
-    ])
+        best[-1] = (best[-1][0] * y_sd, best[-1][1] * y_sd + y_mean)
+        return _layered(mean, sd, [(w, b, kind) for (w, b), kind in zip(best, ("relu", "relu", "linear"))])

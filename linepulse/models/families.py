@@ -5,29 +5,29 @@
 * poly      least squares on all monomials of the inputs up to ``degree``
 * tree      regression tree
 * forest    random forest, all features considered at each split
-* gbt_depthwise   boosted trees with row and feature sampling (depth-bounded)
-* gbt_leafwise    boosted trees bounded by a number of leaves (depth ceil(log2(leaves)))
-* gbt_symmetric   boosted trees with a limited number of split borders per feature
+* gbt_depthwise   boosted trees with row and feature sampling, every leaf split down to a depth
+* gbt_leafwise    boosted trees bounded by a number of leaves, the best leaf split first
+* gbt_symmetric   boosted trees with one split per level, few value borders and a leaf penalty
 * kernel    epsilon-insensitive regression on random Fourier features (RBF) or raw inputs
 * network   two-hidden-layer rectified-linear network
 
-The three boosting presets are presets of Spark's one gradient-boosted-tree
-algorithm; they differ in depth, learning rate, sampling and binning, not in tree
-growth strategy. Every fitted model is returned as a ``PipelineModel`` so it saves
-and loads the same way.
+A few orders last for weeks because a segment was left open. For the hour targets, the tree, forest,
+boosted and kernel fits therefore leave out rows beyond ``FENCE`` interquartile ranges above the upper
+quartile of the training rows: a single such order would set the value of its whole leaf. Scores and
+errors always cover every row. Every fitted model is returned as a ``PipelineModel``, so it saves and
+loads the same way.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import PolynomialExpansion
-from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRegression,
-                                   RandomForestRegressor)
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linepulse.operators.prepare import HOUR_TARGETS
+
 FAMILIES = ["linear", "ridge", "poly", "tree", "forest", "gbt_depthwise", "gbt_leafwise", "gbt_symmetric",
             "kernel", "network"]
 
@@ -36,12 +36,13 @@ DEFAULTS: dict[str, dict] = {
     "ridge": {"alpha": 1.0},
     "poly": {"degree": 2},
     "tree": {"max_depth": 6, "min_leaf": 5},
-    "forest": {"trees": 100, "bootstrap": True, "max_depth": 8, "min_leaf": 2, "seed": 42},
-    "gbt_depthwise": {"trees": 100, "max_depth": 6, "rate": 0.3, "row_sample": 1.0, "feature_sample": "all",
-                      "min_gain": 0.0, "min_leaf": 5, "seed": 42},
-    "gbt_leafwise": {"trees": 100, "leaves": 31, "rate": 0.1, "row_sample": 1.0, "feature_sample": "all",
-                     "min_leaf": 5, "seed": 42},
-    "gbt_symmetric": {"trees": 100, "max_depth": 6, "rate": 0.1, "borders": 254, "min_leaf": 5, "seed": 42},
+    "forest": {"bagged": True, "trees": 100, "bootstrap": True, "max_depth": 8, "min_leaf": 2, "l2": 0.0, "seed": 42},
+    "gbt_depthwise": {"growth": "depth", "trees": 100, "max_depth": 6, "rate": 0.3, "row_sample": 0.8,
+                      "feature_sample": 0.8, "min_gain": 0.0, "min_leaf": 5, "l2": 1.0, "seed": 42},
+    "gbt_leafwise": {"growth": "leaf", "trees": 100, "leaves": 31, "rate": 0.1, "row_sample": 1.0,
+                     "feature_sample": 1.0, "min_leaf": 20, "l2": 0.0, "seed": 42},
+    "gbt_symmetric": {"growth": "symmetric", "trees": 100, "max_depth": 6, "rate": 0.1, "borders": 254,
+                      "min_leaf": 1, "l2": 3.0, "seed": 42},
     "kernel": {"C": 1.0, "epsilon": 0.1, "kernel": "rbf", "gamma": None, "components": 100, "seed": 42},
     "network": {"hidden": 20, "rate": 0.001, "epochs": 2000, "patience": 100, "seed": 42},
 }
@@ -52,6 +53,8 @@ DEFAULTS: dict[str, dict] = {
 # re-routing rows from the root every level
 TREE_NODE_MEMORY_MB = 1024
 
+FENCE = 3.0
+
 
 def _label_scale(train: DataFrame, label: str) -> tuple[int, float]:
     r = train.agg(F.count(F.lit(1)), F.stddev_pop(label)).first()
@@ -78,36 +81,15 @@ def make_pipeline(family: str, label: str, params: dict, train: DataFrame, featu
     elif family == "poly":
         expand = PolynomialExpansion(degree=int(p["degree"]), inputCol="features", outputCol="poly_features")
         lr = _lsq(label).setFeaturesCol("poly_features")
-        terms = math.comb(features + int(p["degree"]), int(p["degree"])) - 1
-        if terms > 4096:
-            lr = lr.setSolver("l-bfgs").setMaxIter(200)
         stages = [expand, lr]
     elif family == "tree":
         stages = [DecisionTreeRegressor(featuresCol="features", labelCol=label, maxDepth=min(int(p["max_depth"]), 30),
                                         minInstancesPerNode=int(p["min_leaf"]), seed=42,
                                         maxMemoryInMB=TREE_NODE_MEMORY_MB, cacheNodeIds=True)]
-    elif family == "forest":
-        stages = [RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=int(p["trees"]),
-                                        bootstrap=bool(p["bootstrap"]), featureSubsetStrategy="all",
-                                        maxDepth=min(int(p["max_depth"]), 30), minInstancesPerNode=int(p["min_leaf"]),
-                                        seed=int(p["seed"]), maxMemoryInMB=TREE_NODE_MEMORY_MB, cacheNodeIds=True)]
-    elif family == "gbt_depthwise":
-        stages = [GBTRegressor(featuresCol="features", labelCol=label, maxIter=int(p["trees"]),
-                               maxDepth=min(int(p["max_depth"]), 30), stepSize=float(p["rate"]),
-                               subsamplingRate=float(p["row_sample"]),
-                               featureSubsetStrategy=str(p["feature_sample"]), minInfoGain=float(p["min_gain"]),
-                               minInstancesPerNode=int(p["min_leaf"]), seed=int(p["seed"]))]
-    elif family == "gbt_leafwise":
-        depth = max(1, math.ceil(math.log2(max(int(p["leaves"]), 2))))
-        stages = [GBTRegressor(featuresCol="features", labelCol=label, maxIter=int(p["trees"]), maxDepth=min(depth, 30),
-                               stepSize=float(p["rate"]), subsamplingRate=float(p["row_sample"]),
-                               featureSubsetStrategy=str(p["feature_sample"]),
-                               minInstancesPerNode=int(p["min_leaf"]), seed=int(p["seed"]))]
-    elif family == "gbt_symmetric":
-        stages = [GBTRegressor(featuresCol="features", labelCol=label, maxIter=int(p["trees"]),
-                               maxDepth=min(int(p["max_depth"]), 30), stepSize=float(p["rate"]),
-                               maxBins=max(2, int(p["borders"])), minInstancesPerNode=int(p["min_leaf"]),
-                               seed=int(p["seed"]))]
+    elif family == "forest" or family.startswith("gbt_"):
+        from linepulse.models.ensembles import TreeEnsemble
+
+        stages = [TreeEnsemble(label, p)]
     elif family in ("kernel", "network"):
         from linepulse.models import estimators
 
@@ -121,4 +103,8 @@ def make_pipeline(family: str, label: str, params: dict, train: DataFrame, featu
 def fit(family: str, train: DataFrame, label: str, params: dict | None = None, features: int = 0) -> PipelineModel:
     """Fit ``family`` on ``train`` (columns ``features`` vector and ``label``)."""
     train = train.where(F.col(label).isNotNull())
+    if label in HOUR_TARGETS and (family in ("tree", "forest", "kernel") or family.startswith("gbt_")):
+        low, high = train.select(F.percentile(label, [0.25, 0.75])).first()[0] or (0.0, 0.0)
+        if high > low:
+            train = train.where(F.col(label) <= high + FENCE * (high - low))
     return make_pipeline(family, label, params or {}, train, features).fit(train)

@@ -8,8 +8,8 @@ parameters reach the Spark driver.
 
 from __future__ import annotations
 
-import datetime
 import math
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -90,9 +90,10 @@ def cross_validation(design: DataFrame, family: str, targets=TARGETS, params: di
 
 
 def mean_fold_rmse(design: DataFrame, family: str, target: str, params: dict | None,
-                   parallelism: int = 8) -> float:
-    """Mean over folds of the unclipped RMSE on each held-out fold."""
-    oof = out_of_fold(design, family, target, params, clip=False, parallelism=parallelism)
+                   parallelism: int = 8, n_folds: int = N_FOLDS) -> float:
+    """Mean of the unclipped RMSE on each of the first ``n_folds`` folds, held out in turn; 1 makes a
+    single inner validation split."""
+    oof = out_of_fold(design, family, target, params, clip=False, n_folds=n_folds, parallelism=parallelism)
     per = oof.groupBy("fold").agg(F.sqrt(F.avg((F.col("actual") - F.col("predicted")) ** 2)).alias("r"))
     return float(per.agg(F.avg("r")).first()[0])
 
@@ -166,7 +167,7 @@ def random_search(spark: SparkSession, design: DataFrame, family: str, target: s
 
 
 def adaptive_search(spark: SparkSession, design: DataFrame, family: str, target: str, trials: int = 25,
-                    seed: int = 42, batch: int = 5, parallelism: int = 8) -> DataFrame:
+                    seed: int = 42, batch: int = 5, parallelism: int = 8, n_folds: int = N_FOLDS) -> DataFrame:
     """Trials in batches: the first batch random, later ones drawn around the best settings so far
     with a shrinking radius."""
     rng = np.random.default_rng(seed)
@@ -180,12 +181,14 @@ def adaptive_search(spark: SparkSession, design: DataFrame, family: str, target:
             radius = max(0.1, 1.0 - len(done) / trials)
             settings = [_draw(SEARCH_SPACES[family], rng, ranked[i % min(3, len(ranked))][1], radius)
                         for i in range(n)]
-        scores = parallel([lambda p=p: mean_fold_rmse(design, family, target, p, 1) for p in settings], parallelism)
+        scores = parallel([lambda p=p: mean_fold_rmse(design, family, target, p, 1, n_folds)
+                           for p in settings], parallelism)
         done += [(len(done) + i, p, s) for i, (p, s) in enumerate(zip(settings, scores))]
     return _search_frame(spark, done)
 
 
-RUN_COLUMNS = ["experiment", "target", "family", "cv_rmse", "cv_mae", "val_rmse", "val_mae", "val_r2", "path"]
+RUN_SCHEMA = ("experiment string, target string, family string, cv_rmse double, cv_mae double, val_rmse double, "
+              "val_mae double, val_r2 double, path string")
 
 
 def training_matrix(spark: SparkSession, design: DataFrame, experiment: str, store: str,
@@ -193,15 +196,15 @@ def training_matrix(spark: SparkSession, design: DataFrame, experiment: str, sto
                     cross_validate: bool = True, parallelism: int = 8) -> DataFrame:
     """Fit every (target, family), validate on the holdout, save the model and record the run.
 
-    Appends to ``store/runs`` (one row per target and family) and writes holdout rows to
-    ``store/predictions`` partitioned by experiment, target and family; models go to ``store/models/<experiment>/<target>/<family>``, refitted
-    on all training rows. Returns the run rows.
+    Each run gets an id of its own. When it ends, its model (refitted on all training rows), its holdout
+    rows and its row in ``store/runs`` are written, so runs that ended stay recorded if a later one fails,
+    and a repeated experiment never replaces a model that an older row names. Returns the run rows.
     """
     params = params or {}
     train = design.where(~F.col("is_holdout"))
     hold = design.where(F.col("is_holdout"))
     nf = n_features(design)
-    stamp = datetime.datetime.now().replace(microsecond=0)
+    store = store.rstrip("/")
 
     def one(target, family):
         p = params.get(family)
@@ -210,26 +213,26 @@ def training_matrix(spark: SparkSession, design: DataFrame, experiment: str, sto
             r = cross_validation(design, family, [target], p, parallelism=1).first()
             cv = (r["cv_rmse"], r["cv_mae"]) if r else (None, None)
         model = fam.fit(family, train, target, p, nf)
-        path = f"{store.rstrip('/')}/models/{experiment}/{target}/{family}"
-        model.write().overwrite().save(path)
+        run = uuid.uuid4().hex[:12]
+        path = f"{store}/models/{experiment}/{target}/{family}/{run}"
+        model.write().save(path)
         pred = predict(model, hold.where(F.col(target).isNotNull()), target,
                        ["row_id", F.col(target).alias("actual")])
-        # one folder per run: concurrent fits never share a write, and a re-run replaces its own rows
-        pred.select("row_id", "actual", "predicted").write.mode("overwrite").parquet(
-            f"{store.rstrip('/')}/predictions/experiment={experiment}/target={target}/family={family}")
-        m = _metrics(pred.withColumn("experiment", F.lit(experiment)), ["experiment"]).first()
-        return (experiment, target, family, cv[0], cv[1], m["rmse"] if m else None, m["mae"] if m else None,
-                m["r2"] if m else None, path)
+        # one folder per run: concurrent fits never share a write
+        rows_path = f"{store}/predictions/experiment={experiment}/target={target}/family={family}/run={run}"
+        pred.select("row_id", "actual", "predicted").write.parquet(rows_path)
+        m = _metrics(spark.read.parquet(rows_path), []).first()
+        row = (experiment, target, family, *cv, m["rmse"], m["mae"], m["r2"], path)
+        (spark.createDataFrame([row], RUN_SCHEMA).withColumn("saved_at", F.current_timestamp())
+         .coalesce(1).write.parquet(f"{store}/runs/run={run}"))
+        return row
 
-    rows = parallel([lambda t=t, f=f: one(t, f) for t in targets for f in families], parallelism)
-    runs = spark.createDataFrame(rows, "experiment string, target string, family string, cv_rmse double, "
-                                       "cv_mae double, val_rmse double, val_mae double, val_r2 double, path string")
-    runs.withColumn("saved_at", F.lit(stamp)).write.mode("append").parquet(f"{store.rstrip('/')}/runs")
-    return runs
+    rows = parallel([lambda t=t, f=f: one(t, f) for f in families for t in targets], parallelism)
+    return spark.createDataFrame(rows, RUN_SCHEMA)
 
 
 def read_registry(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(f"{store.rstrip('/')}/runs")
+    return spark.read.parquet(f"{store.rstrip('/')}/runs").drop("run")
 
 
 def read_predictions(spark: SparkSession, store: str) -> DataFrame:

@@ -16,9 +16,6 @@ from linepulse.operators import scheduling as sch
 from linepulse.plans.scheduling import PlanJobs
 from linepulse.session import cut_lineage, fresh_dir
 
-# families whose fits are cheap enough to build the model store that what-if scoring reads
-SCORING_FAMILIES = ("linear", "ridge", "poly", "tree")
-
 
 class ModelJobs(PlanJobs):
     @cached_property
@@ -41,7 +38,7 @@ class ModelJobs(PlanJobs):
     def holdout(self, family: str, params: dict | None = None) -> DataFrame:
         return tr.holdout_predictions(self.design, family, params=params)
 
-    def model_store(self, experiment: str = "base", families=SCORING_FAMILIES) -> str:
+    def model_store(self, experiment: str = "base", families=tuple(fam.FAMILIES)) -> str:
         store = fresh_dir(self.spark, "model-store")
         tr.training_matrix(self.spark, self.design, experiment, store, families=families, cross_validate=False)
         return store
@@ -85,7 +82,7 @@ def adaptive_search(spark: SparkSession, root: str) -> DataFrame:
 
 
 def network_tuning(spark: SparkSession, root: str) -> DataFrame:
-    return tr.adaptive_search(spark, ModelJobs(spark, root).design, "network", "oee", trials=10)
+    return tr.adaptive_search(spark, ModelJobs(spark, root).design, "network", "oee", n_folds=1)
 
 
 def training_matrix(spark: SparkSession, root: str) -> DataFrame:
