@@ -18,7 +18,7 @@ def ingest_tables(spark: SparkSession, root: str, store: str, ts: datetime.datet
 
 
 def mes_snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest the seven MES tables of ``root`` into a new store under the current time (whole seconds)."""
+    """Ingest the eight MES tables of ``root`` into a new store under the current time (whole seconds)."""
     store = fresh_dir(spark, "mes-store")
     return ingest_tables(spark, root, store, datetime.datetime.now())
 

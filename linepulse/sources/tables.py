@@ -48,6 +48,10 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
         ("counter_key", "bigint"), ("kind", "string"),
         ("insert_date", "timestamp_ntz"), ("update_date", "timestamp_ntz"),
     ],
+    "shift_event": [
+        ("shift_key", "bigint"), ("start_time", "timestamp_ntz"), ("end_time", "timestamp_ntz"), ("crew", "string"),
+        ("insert_date", "timestamp_ntz"), ("update_date", "timestamp_ntz"),
+    ],
     "order_plans": [
         ("plan_id", "bigint"), ("line", "string"), ("start_product", "string"),
         ("orders_text", "string"), ("submitted_at", "timestamp_ntz"),
@@ -61,7 +65,7 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
 }
 
 MES_TABLES = ("mda_state", "mda_counter", "mes_segment", "mda_operation", "workcenter",
-              "state_kind", "counter_kind")
+              "state_kind", "counter_kind", "shift_event")
 
 
 class SchemaError(ValueError):
