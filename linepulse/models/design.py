@@ -52,7 +52,7 @@ def clip_prediction(target: str, col):
 
 
 def scoring_rows(requests: DataFrame, historic: DataFrame, stats: dict[str, tuple[float, float]],
-                 lines: list[str], names: list[str]) -> DataFrame:
+                 lines: list[str], names: list[str], keys=("plan_id", "position")) -> DataFrame:
     """Model inputs of what-if requests, prepared exactly as the training rows were.
 
     ``requests`` carries product/predecessor codes and changeover hours; historic stop
@@ -65,5 +65,5 @@ def scoring_rows(requests: DataFrame, historic: DataFrame, stats: dict[str, tupl
     z = {c: (F.coalesce(F.col(c).cast("double"), F.lit(0.0)) - F.lit(stats[c][0])) / F.lit(stats[c][1])
          for c in prepare.NUMERIC_FEATURES}
     ind = {f"line={ln}": F.when(F.col("line") == ln, 1.0).otherwise(0.0) for ln in lines[:-1]}
-    out = rows.select("plan_id", "position", *[e.alias(n) for n, e in {**z, **ind}.items()])
+    out = rows.select(*keys, *[e.alias(n) for n, e in {**z, **ind}.items()])
     return VectorAssembler(inputCols=names, outputCol="features").transform(out)

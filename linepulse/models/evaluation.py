@@ -106,3 +106,13 @@ def best_model_per_target(metrics: DataFrame, metric: str = "rmse") -> DataFrame
 def metric_layout(metrics: DataFrame, experiments=("e1", "e2")) -> DataFrame:
     m = _long_metrics(metrics)
     return m.groupBy("target", "family", "metric").pivot("experiment", list(experiments)).agg(F.first("value"))
+
+
+def metrics_report(predictions: DataFrame, untuned: str = "e1", tuned: str = "e2") -> DataFrame:
+    """``tuning_gain`` of every target, with OEE composed from its predicted factors as 'oee_composite'
+    for the families that have it in both experiments."""
+    composite = (composite_oee_metrics(predictions).where(F.col("experiment").isin(untuned, tuned))
+                 .withColumn("target", F.lit("oee_composite")))
+    both = composite.groupBy("family").agg(F.count_distinct("experiment").alias("k")).where("k = 2")
+    composite = composite.join(both, "family", "left_semi").select(*RUN_KEY, *METRICS)
+    return tuning_gain(holdout_metrics(predictions).select(*RUN_KEY, *METRICS).unionByName(composite), untuned, tuned)

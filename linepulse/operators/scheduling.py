@@ -89,6 +89,22 @@ def request_features(orders: DataFrame, percentiles: DataFrame, historic: DataFr
                         "p10_co", "p10_pe", "p10_se", "product_code_enc", "previous_product_enc")
 
 
+def line_choice(offered: DataFrame, scored: DataFrame, training: DataFrame) -> DataFrame:
+    """Each plan's total hours and mean OEE per line it could run on, ranked by the hours.
+
+    ``offered`` has a plan's requests once per line, with the plan's ``own_line``; ``scored`` has their
+    predicted ``pbt_h`` and ``oee``. An order is unproven where its product never ran on the line.
+    """
+    proven = training.select("product_code", "line").distinct().withColumn("proven", F.lit(True))
+    rows = (offered.select("plan_id", "position", "line", "own_line", "product_code")
+            .join(scored, ["plan_id", "position", "line"]).join(proven, ["product_code", "line"], "left"))
+    plans = rows.groupBy("plan_id", "line").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(F.col("proven").isNull()).alias("unproven_orders"),
+        F.first(F.col("own_line").eqNullSafe(F.col("line"))).alias("own_line"),
+        F.sum("pbt_h").alias("total_pbt_h"), (F.avg("oee") * 100.0).alias("mean_oee_pct"))
+    return plans.withColumn("rank", F.row_number().over(Window.partitionBy("plan_id").orderBy("total_pbt_h", "line")))
+
+
 def transition_pairs(orders: DataFrame) -> DataFrame:
     """Every ordered pair (from, to) of distinct kept orders of a plan, plus (start, to).
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from linepulse.operators import changeover as co
 from linepulse.operators import prepare, statistics
 from linepulse.plans.orders import OrderJobs
-from linepulse.session import cut_lineage
+from linepulse.session import cut_lineage, fresh_dir
+from linepulse.sources.snapshots import read_latest_snapshot, write_snapshot
 
 
 class FeatureJobs(OrderJobs):
@@ -89,6 +91,15 @@ def changeover_clusters(spark: SparkSession, root: str) -> DataFrame:
     return co.changeover_clusters(FeatureJobs(spark, root).minimum)
 
 
+def build_changeover_features(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Percentiles and changeover classes per product pair, saved with the historic stop times under one stamp."""
+    jobs = FeatureJobs(spark, root)
+    store = store or fresh_dir(spark, "changeover-features")
+    pairs = jobs.percentiles.join(co.changeover_clusters(jobs.minimum), co.PAIR)
+    write_snapshot({"changeover_features": pairs, "historic_stop_times": jobs.historic}, store, datetime.datetime.now())
+    return read_latest_snapshot(spark, store, "changeover_features")
+
+
 def changeover_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return co.changeover_percentiles_approx(FeatureJobs(spark, root).history)
 

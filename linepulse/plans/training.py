@@ -38,6 +38,14 @@ class ModelJobs(PlanJobs):
     def holdout(self, family: str, params: dict | None = None) -> DataFrame:
         return tr.holdout_predictions(self.design, family, params=params)
 
+    @cached_property
+    def best_models(self):
+        return tr.load_best_models(tr.best_model_lookup(tr.read_registry(self.spark, self.model_store())))
+
+    @cached_property
+    def requests(self) -> DataFrame:
+        return sch.request_features(self.plan_orders, self.percentiles, self.historic, self.codes)
+
     def model_store(self, experiment: str = "base", families=tuple(fam.FAMILIES)) -> str:
         store = fresh_dir(self.spark, "model-store")
         tr.training_matrix(self.spark, self.design, experiment, store, families=families, cross_validate=False)
@@ -98,31 +106,42 @@ def best_model_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def multi_target_scoring(spark: SparkSession, root: str) -> DataFrame:
     jobs = ModelJobs(spark, root)
-    best = tr.best_model_lookup(tr.read_registry(spark, jobs.model_store()))
-    models = tr.load_best_models(best)
-    requests = sch.request_features(jobs.plan_orders, jobs.percentiles, jobs.historic, jobs.codes)
-    rows = dsg.scoring_rows(requests, jobs.historic, jobs.stats, jobs.lines, jobs.design_and_names[1])
-    scored = tr.score(rows, models)
+    rows = dsg.scoring_rows(jobs.requests, jobs.historic, jobs.stats, jobs.lines, jobs.design_and_names[1])
+    scored = tr.score(rows, jobs.best_models)
     return scored.select("plan_id", "position",
                          *[(F.col(t) * 100.0).alias(f"{t}_pct") for t in dsg.RATIO_TARGETS], "apt_h", "pbt_h")
 
 
-def _explained(spark: SparkSession, root: str, target: str = "oee"):
+def plan_line_choice(spark: SparkSession, root: str) -> DataFrame:
+    """Every plan scored on every line with the best saved models, to find the line that ends soonest."""
     jobs = ModelJobs(spark, root)
-    best = tr.best_model_lookup(tr.read_registry(spark, jobs.model_store())).where(F.col("target") == target)
-    model = tr.load_best_models(best)[target]
+    offered = (jobs.requests.withColumnRenamed("line", "own_line")
+               .withColumn("line", F.explode(F.array(*[F.lit(line) for line in jobs.lines]))))
+    keys = ("plan_id", "position", "line")
+    rows = dsg.scoring_rows(offered, jobs.historic, jobs.stats, jobs.lines, jobs.design_and_names[1], keys)
+    return sch.line_choice(offered, tr.score(rows, jobs.best_models, ("pbt_h", "oee"), keys), jobs.training)
+
+
+def _explained(jobs: ModelJobs, target: str = "oee") -> DataFrame:
     design, names = jobs.design_and_names
     background = explain.background_sample(design.where(~F.col("is_holdout")))
-    return explain.shapley_values(model, design.where(F.col("is_holdout")), background, names)
+    return explain.shapley_values(jobs.best_models[target], design.where(F.col("is_holdout")), background, names)
 
 
 def shapley_values(spark: SparkSession, root: str) -> DataFrame:
     """Contributions of each input to each holdout OEE prediction of the best saved model."""
-    return _explained(spark, root)
+    return _explained(ModelJobs(spark, root))
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
-    return explain.feature_importance(_explained(spark, root))
+    return explain.feature_importance(_explained(ModelJobs(spark, root)))
+
+
+def contribution_against_value(spark: SparkSession, root: str, features=("order_quantity", "p10_co")) -> DataFrame:
+    """Feature values of each holdout order against their contributions to its predicted OEE."""
+    jobs = ModelJobs(spark, root)
+    rows = jobs.training.withColumn("row_id", prepare.row_id())
+    return explain.contribution_against_value(_explained(jobs), rows, list(features))
 
 
 # settings of the experiment sweep, each varying one thing from the base experiment
