@@ -7,10 +7,8 @@ line. Each carries three stop times of its order, in hours: changeover
 low percentiles and minima of the capped times; per product it gives the mean
 uncapped times, the fallback for changeovers never seen.
 
-Exact percentiles use Spark's ``percentile`` aggregate for small histories; its
-final step holds one pair's distinct values in one task, so large histories use
-distributed ranks instead (``skew_safe``), which split a hot pair over many tasks.
-``changeover_percentiles_approx`` offers the mergeable sketch.
+Exact percentiles come from ``operators.quantiles``, which splits a hot pair over many
+tasks; ``changeover_percentiles_approx`` offers the mergeable sketch.
 """
 
 from __future__ import annotations
@@ -21,12 +19,15 @@ from pyspark.sql import functions as F
 from linepulse.functions.columns import clip, has_text, ms_to_hours
 from linepulse.operators import kpi
 from linepulse.operators.kpi import kept_states
+from linepulse.operators.quantiles import exact_percentiles
 
 # state categories of the three stop times, as named in the MES (exact, case-sensitive),
 # and the short names used in column names
 STOP_CATEGORIES = {"co": "Auftragswechsel", "pe": "Primär", "se": "Sekundär"}
 STOP_CAP_HOURS = 100.0
 PERCENTILES = (0.0, 0.1, 0.25)
+# width of the value ranges that exact percentiles are found by: capped hours span 1,000 of them
+RANGE_HOURS = 0.1
 PAIR = ["previous_product_code", "product_code"]
 
 
@@ -69,26 +70,14 @@ def changeover_history(predecessors: DataFrame, usable_orders: DataFrame, stop_h
     return out.withColumns({f"{s}_c": clip(F.col(f"{s}_h"), hi=cap_hours) for s in STOP_CATEGORIES})
 
 
-def changeover_percentiles(history: DataFrame, percentiles=PERCENTILES, skew_safe: bool = False) -> DataFrame:
-    """Exact low percentiles of the capped stop hours per product pair.
-
-    ``skew_safe`` computes them by distributed ranks (``operators.quantiles``), so a
-    pair holding a large share of the history is split over many tasks; otherwise
-    Spark's ``percentile`` aggregate is used, which is faster for small histories.
-    """
-    cols = [F.col(f"q_{s}")[i].alias(f"p{int(round(p * 100))}_{s}")
-            for s in STOP_CATEGORIES for i, p in enumerate(percentiles)]
-    if skew_safe:
-        from linepulse.operators.quantiles import exact_percentiles
-
-        long = history.select(*PAIR, *[f"{s}_c" for s in STOP_CATEGORIES]).unpivot(
-            PAIR, [f"{s}_c" for s in STOP_CATEGORIES], "measure", "v")
-        q = exact_percentiles(long, [*PAIR, "measure"], "v", list(percentiles))
-        wide = q.groupBy(*PAIR).agg(*[F.first(F.when(F.col("measure") == f"{s}_c", F.col("q")), ignorenulls=True)
-                                      .alias(f"q_{s}") for s in STOP_CATEGORIES])
-        return wide.select(*PAIR, *cols)
-    aggs = [F.percentile(F.col(f"{s}_c"), list(percentiles)).alias(f"q_{s}") for s in STOP_CATEGORIES]
-    return history.groupBy(*PAIR).agg(*aggs).select(*PAIR, *cols)
+def changeover_percentiles(history: DataFrame, percentiles=PERCENTILES) -> DataFrame:
+    """Exact low percentiles of the capped stop hours per product pair."""
+    long = history.select(*PAIR, *[F.col(f"{s}_c").alias(s) for s in STOP_CATEGORIES]).unpivot(
+        PAIR, list(STOP_CATEGORIES), "stop", "hours")
+    q = exact_percentiles(long, [*PAIR, "stop"], "hours", list(percentiles), RANGE_HOURS)
+    wide = q.groupBy(*PAIR).agg(*[F.max(F.when(F.col("stop") == s, F.col("q"))).alias(s) for s in STOP_CATEGORIES])
+    return wide.select(*PAIR, *[F.col(s)[i].alias(f"p{int(round(p * 100))}_{s}")
+                                for s in STOP_CATEGORIES for i, p in enumerate(percentiles)])
 
 
 def changeover_minimum(history: DataFrame) -> DataFrame:
@@ -109,26 +98,17 @@ def changeover_percentiles_approx(history: DataFrame, percentiles=(0.1, 0.25), a
     return history.groupBy(*PAIR).agg(*aggs).select(*PAIR, *cols)
 
 
-def changeover_matrix_by_line(history: DataFrame, percentiles=(0.0, 0.1, 0.25, 0.5),
-                              skew_safe: bool = False) -> DataFrame:
+def changeover_matrix_by_line(history: DataFrame, percentiles=(0.0, 0.1, 0.25, 0.5)) -> DataFrame:
     """Per line and product pair: number of changes, percentiles of capped and mean of raw changeover hours.
 
     Changeover time depends on the line as well as on the two products, so this is
     the per-line refinement of ``changeover_percentiles`` for planners of one line.
-    ``skew_safe`` ranks values across tasks, as in ``changeover_percentiles``.
     """
     keys = ["line", *PAIR]
     cols = [F.col("q")[i].alias(f"p{int(round(p * 100))}_co") for i, p in enumerate(percentiles)]
     stats = history.groupBy(*keys).agg(F.count(F.lit(1)).alias("changes"), F.avg("co_h").alias("mean_co"))
-    if skew_safe:
-        from linepulse.operators.quantiles import exact_percentiles
-
-        q = exact_percentiles(history, keys, "co_c", list(percentiles))
-        return stats.join(q, keys).select(*keys, "changes", *cols, "mean_co")
-    q = F.percentile(F.col("co_c"), list(percentiles))
-    return (history.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("changes"), q.alias("q"), F.avg("co_h").alias("mean_co"))
-            .select(*keys, "changes", *cols, "mean_co"))
+    q = exact_percentiles(history, keys, "co_c", list(percentiles), RANGE_HOURS)
+    return stats.join(q, keys).select(*keys, "changes", *cols, "mean_co")
 
 
 def changeover_percentiles_long(percentiles: DataFrame) -> DataFrame:

@@ -2,75 +2,51 @@
 
 Spark's ``percentile`` aggregate is exact, but its final step merges a group's whole
 value -> count map in one task: a key holding a third of all rows would hold a third
-of all distinct values there. Here the values are range-partitioned by (group, value),
-which splits a hot group over many tasks; each row's rank in its group is the number
-of the group's rows in earlier partitions (a small per-partition count table) plus
-its index within its own sorted partition. Only the rows at the needed ranks are
-picked out, and the percentile interpolates between them exactly as ``percentile``
-does: position p * (n - 1) over the group's non-null values in ascending order.
+of all distinct values there. Here equal values are first counted, in the map tasks
+already. Row counts of value ranges of a fixed width then show which ranges hold the
+needed ranks, and only the values of those ranges are put in order, each range on its
+own. The percentile interpolates between closest ranks exactly as ``percentile`` does:
+position p * (n - 1) over the group's non-null values in ascending order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 
-def _local_index(keys: list[str]):
-    """mapInPandas function: 0-based index of each row among its group's rows in this partition.
-
-    Rows arrive sorted by (keys, v) within the partition; uses only pandas.
-    """
-
-    def run(batches):
-        import pandas as pd
-
-        counts: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            group = list(zip(*[pdf[k] for k in keys])) if keys else [()] * len(pdf)
-            idx = []
-            for g in group:
-                i = counts.get(g, 0)
-                idx.append(i)
-                counts[g] = i + 1
-            yield pdf.assign(local_idx=pd.Series(idx, index=pdf.index, dtype="int64"))
-
-    return run
-
-
-def exact_percentiles(df: DataFrame, keys: list[str], value: str, percentiles: list[float]) -> DataFrame:
+def exact_percentiles(df: DataFrame, keys: list[str], value: str, percentiles: list[float],
+                      width: float) -> DataFrame:
     """(keys..., q): q is the array of exact percentiles of ``value`` per group (null for all-null groups).
 
-    Group keys must be non-null.
+    ``width`` is that of the value ranges; choose it so that a group has some thousand of them at
+    most. It never changes the result. Group keys must be non-null.
     """
-    v = df.select(*keys, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    ordered = (v.repartitionByRange(*keys, "v").sortWithinPartitions(*keys, "v")
-               .withColumn("pid", F.spark_partition_id()))
-    out_schema = StructType([*ordered.schema.fields, StructField("local_idx", LongType())])
-    indexed = ordered.mapInPandas(_local_index(keys), out_schema)
-    # per partition and group: row count and the group's rows in earlier partitions (small table)
-    per_part = indexed.groupBy("pid", *keys).agg(F.count(F.lit(1)).alias("c"))
-    before = Window.partitionBy(*keys).orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
-    per_part = per_part.withColumn("offset", F.coalesce(F.sum("c").over(before), F.lit(0)))
-    counts = per_part.groupBy(*keys).agg(F.sum("c").alias("n"))
-    targets = counts.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), (F.lit(float(p)) * (F.col("n") - 1)).alias("pos"))
-        for i, p in enumerate(percentiles)])).alias("t")).select(*keys, "t.i", "t.pos")
-    targets = targets.withColumns({"lo": F.floor("pos").cast("bigint"), "hi": F.ceil("pos").cast("bigint")})
-    needed = targets.select(*keys, F.explode(F.array_distinct(F.array("lo", "hi"))).alias("rank")).distinct()
-    # which partition holds each needed rank, and at which local index
-    wanted = (needed.join(per_part, keys)
-              .where((F.col("rank") >= F.col("offset")) & (F.col("rank") < F.col("offset") + F.col("c")))
-              .select("pid", *keys, (F.col("rank") - F.col("offset")).alias("local_idx"), "rank"))
-    picked = indexed.join(wanted, ["pid", *keys, "local_idx"]).select(*keys, "rank", "v")
-    lo_v = picked.select(*keys, F.col("rank").alias("lo"), F.col("v").alias("lo_v"))
-    hi_v = picked.select(*keys, F.col("rank").alias("hi"), F.col("v").alias("hi_v"))
-    q = (targets.join(lo_v, [*keys, "lo"]).join(hi_v, [*keys, "hi"])
-         .select(*keys, "i", (F.col("lo_v") + (F.col("pos") - F.col("lo")) * (F.col("hi_v") - F.col("lo_v")))
-                 .alias("q")))
-    arrays = q.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("i", "q"))).alias("s"))
-    out = arrays.select(*keys, F.col("s.q").alias("q"))
-    return df.select(*keys).distinct().join(out, keys, "left")
+    v = F.col("v")
+    counts = (df.select(*keys, F.col(value).cast("double").alias("v")).groupBy(*keys, "v").agg(F.count("v").alias("c"))
+              .withColumn("range", F.coalesce(F.floor(v / width), F.lit(0))))
+    group, up_to_range = Window.partitionBy(*keys), Window.partitionBy(*keys).orderBy("range")
+    ranges = (counts.groupBy(*keys, "range").agg(F.sum("c").alias("held"))
+              .select(*keys, "range", F.sum("held").over(group).alias("n"),
+                      F.sum("held").over(up_to_range).alias("end"), "held"))
+
+    def ranks(p: float) -> tuple[Column, Column, Column]:
+        at = F.lit(float(p)) * (F.col("n") - 1)
+        return at, F.floor(at), F.ceil(at)
+
+    needed = F.col("n") == 0
+    for p in percentiles:
+        for rank in ranks(p)[1:]:
+            needed = needed | ((rank < F.col("end")) & (rank >= F.col("end") - F.col("held")))
+    in_range = Window.partitionBy(*keys, "range").orderBy("v")
+    placed = (counts.join(ranges.where(needed), [*keys, "range"])
+              .withColumn("end", F.col("end") - F.col("held") + F.sum("c").over(in_range)))
+
+    def value_at(rank: Column) -> Column:
+        return F.min(F.when(F.col("end") > rank, v))
+
+    found = placed.groupBy(*keys, "n").agg(*[value_at(rank).alias(f"{side}{i}") for i, p in enumerate(percentiles)
+                                             for side, rank in zip(("low", "high"), ranks(p)[1:])])
+    between = [F.col(f"low{i}") + (ranks(p)[0] - ranks(p)[1]) * (F.col(f"high{i}") - F.col(f"low{i}"))
+               for i, p in enumerate(percentiles)]
+    return found.select(*keys, F.when(F.col("n") > 0, F.array(*between)).alias("q"))

@@ -24,33 +24,17 @@ class OrderJobs:
     into a per-segment summary that is materialised under the shared checkpoint folder,
     and KPIs, start times, quantities and category durations all derive from it.
     Jobs that need several of those pieces (training rows, the integrated dataset)
-    use it once the state files reach ``SHARED_PASS_MIN_BYTES`` (the planner's size of
-    the scan, known without running a job); single-piece jobs read the states directly.
+    use it; single-piece jobs read the states directly.
     """
 
     SHARED_STATE_PASS = False
-    # below this many bytes of state files, re-reading the states is cheaper than materialising
-    SHARED_PASS_MIN_BYTES = 1 << 30
 
     def __init__(self, spark: SparkSession, root: str, strict_zero: bool = True,
                  shared_state_pass: bool | None = None):
         self.spark = spark
         self.t = MesTables(spark, root)
         self.strict_zero = strict_zero
-        self._shared_choice = shared_state_pass
-
-    @cached_property
-    def large_input(self) -> bool:
-        """Whether the state files reach ``SHARED_PASS_MIN_BYTES`` (the planner's scan size, no job run)."""
-        size = self.t.mda_state._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        return int(str(size)) >= self.SHARED_PASS_MIN_BYTES
-
-    @cached_property
-    def shared(self) -> bool:
-        """Whether to read the states once into a summary: as asked, else by the size of the state files."""
-        if self._shared_choice is not None:
-            return self._shared_choice
-        return self.SHARED_STATE_PASS and self.large_input
+        self.shared = self.SHARED_STATE_PASS if shared_state_pass is None else shared_state_pass
 
     @cached_property
     def summary_categories(self) -> list[str]:

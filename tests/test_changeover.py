@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_matches_sql
+from compare import assert_matches_sql, assert_same_rows
 from linepulse.operators import changeover as co
 from linepulse.operators.mixture import fit_mixtures, mixture_label
 from linepulse.plans import features as jobs
@@ -67,17 +67,13 @@ def test_fewer_distinct_values_use_fewer_labels(spark):
 
 
 @pytest.mark.parametrize("root_name", ["small_root", "odd_root"])
-def test_skew_safe_percentiles_equal_the_aggregate(spark, request, root_name):
-    from compare import assert_same_rows
-
+def test_percentiles_equal_the_built_in_aggregate(spark, request, root_name):
     history = jobs.FeatureJobs(spark, request.getfixturevalue(root_name)).history
-    assert_same_rows(co.changeover_percentiles(history, skew_safe=True),
-                     co.changeover_percentiles(history).toPandas())
-
+    want = history.groupBy(*co.PAIR).agg(F.percentile("co_c", 0.1).alias("p10_co"), F.percentile("se_c", 0.25).alias("p25_se"))
+    assert_same_rows(co.changeover_percentiles(history).select(*want.columns), want.toPandas())
 
-def test_skew_safe_line_matrix_equals_the_aggregate(spark, odd_root):
-    from compare import assert_same_rows
 
+def test_line_matrix_equals_the_built_in_aggregate(spark, odd_root):
     history = jobs.FeatureJobs(spark, odd_root).history
-    assert_same_rows(co.changeover_matrix_by_line(history, skew_safe=True),
-                     co.changeover_matrix_by_line(history).toPandas())
+    want = history.groupBy("line", *co.PAIR).agg(F.count("*").alias("changes"), F.percentile("co_c", 0.5).alias("p50_co"))
+    assert_same_rows(co.changeover_matrix_by_line(history).select(*want.columns), want.toPandas())

@@ -6,7 +6,8 @@ import pytest
 from linepulse.operators.quantiles import exact_percentiles
 
 
-def test_matches_numpy_linear_percentiles(spark):
+@pytest.mark.parametrize("width", [0.3, 7.0, 1000.0])
+def test_matches_numpy_linear_percentiles(spark, width):
     rng = np.random.default_rng(7)
     # made-up values: group 'hot' holds a third of the rows; many ties; every 11th value missing
     rows = [("hot" if i % 3 == 0 else f"g{i % 13}", float(rng.integers(0, 40)) if i % 11 else None)
@@ -14,7 +15,7 @@ def test_matches_numpy_linear_percentiles(spark):
     rows += [("single", 4.5), ("nulls", None)]
     df = spark.createDataFrame(rows, "k string, v double").repartition(7)
     ps = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
-    got = {r["k"]: r["q"] for r in exact_percentiles(df, ["k"], "v", ps).collect()}
+    got = {r["k"]: r["q"] for r in exact_percentiles(df, ["k"], "v", ps, width).collect()}
     assert set(got) == {k for k, _ in rows}
     assert got["nulls"] is None
     for k in got:

@@ -21,31 +21,3 @@ def test_stop_hours_agree_where_direct_has_rows(spark, odd_root):
     # the summary also lists orders whose kept states are all outside the stop categories, at 0 hours
     assert shared.join(direct, "order_code", "left_anti").where("co_h + pe_h + se_h <> 0").count() == 0
     assert_same_rows(shared.join(direct.select("order_code"), "order_code", "left_semi"), direct.toPandas())
-
-
-def test_size_gate_keeps_small_inputs_on_direct_reads(spark, small_root):
-    jobs = FeatureJobs(spark, small_root)
-    assert not jobs.large_input and not jobs.shared
-    assert FeatureJobs(spark, small_root, shared_state_pass=True).shared
-
-
-def test_size_gate_opens_at_its_bound(spark, small_root):
-    class Tiny(FeatureJobs):
-        SHARED_PASS_MIN_BYTES = 1
-
-    jobs = Tiny(spark, small_root)
-    assert jobs.large_input and jobs.shared
-
-
-def test_large_input_paths_give_the_reference_training_rows(spark, small_root):
-    from compare import assert_matches_sql
-    from linepulse.operators import changeover as co
-    from linepulse.operators import prepare
-
-    class Large(FeatureJobs):
-        # treat any input as large: one-pass summary and ranked percentiles
-        SHARED_PASS_MIN_BYTES = 1
-
-    jobs = Large(spark, small_root)
-    assert_matches_sql(jobs.percentiles, co.CHANGEOVER_PERCENTILES_SQL, small_root)
-    assert_matches_sql(jobs.training, prepare.TRAINING_SET_SQL, small_root)
