@@ -4,7 +4,7 @@
     python -m linepulse --list
 
 A job is any public function of the ``linepulse.plans`` modules that takes
-``(spark, root)`` and returns a DataFrame. Under spark-submit the submitted
+``(spark, root)``, and nothing else without a default, and returns a DataFrame. Under spark-submit the submitted
 session (its master, memory and ``spark.checkpoint.dir``) is used as it is.
 """
 
@@ -15,7 +15,8 @@ import importlib
 import inspect
 import sys
 
-PLAN_MODULES = ("orders", "master_data", "features", "scheduling", "training", "integration", "snapshots")
+PLAN_MODULES = ("orders", "master_data", "features", "scheduling", "training", "integration", "snapshots",
+                "reports", "publishing")
 
 
 def jobs() -> dict[str, callable]:
@@ -26,8 +27,8 @@ def jobs() -> dict[str, callable]:
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != mod.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params == ["spark", "root"]:
+            params = list(inspect.signature(fn).parameters.values())
+            if [p.name for p in params[:2]] == ["spark", "root"] and all(p.default is not p.empty for p in params[2:]):
                 found[name] = fn
     return dict(sorted(found.items()))
 

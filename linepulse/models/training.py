@@ -8,6 +8,7 @@ parameters reach the Spark driver.
 
 from __future__ import annotations
 
+import itertools
 import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -109,10 +110,36 @@ def grid_search(spark: SparkSession, design: DataFrame, family: str = "ridge", t
     return df.withColumn("is_best", F.row_number().over(w) == 1)
 
 
+# values tried for each parameter when a family is tuned by grid
+GRIDS: dict[str, dict[str, list]] = {
+    "ridge": {"alpha": RIDGE_GRID},
+    "poly": {"degree": [2, 3, 4]},
+    "tree": {"max_depth": [10, 20, 30], "min_leaf": [1, 2, 4]},
+    "forest": {"trees": [100, 200, 500], "max_depth": [10, 20, 30], "min_leaf": [1, 2, 4], "bootstrap": [True, False]},
+    "gbt_depthwise": {"trees": [100, 200, 500], "max_depth": [3, 5, 7, 9], "rate": [0.01, 0.05, 0.1, 0.2],
+                      "row_sample": [0.6, 0.8, 1.0], "feature_sample": [0.6, 0.8, 1.0], "min_gain": [0.0, 0.1, 0.5]},
+    "gbt_leafwise": {"trees": [50, 100, 200, 500], "rate": [0.01, 0.05, 0.1, 0.2], "leaves": [31, 62, 127, 255],
+                     "feature_sample": [0.6, 0.8, 1.0], "l2": [0.0, 0.1, 0.5, 1.0]},
+    "gbt_symmetric": {"trees": [100, 300, 500], "rate": [0.01, 0.1, 0.2], "max_depth": [4, 6, 8, 10],
+                      "l2": [1.0, 3.0, 5.0, 7.0], "borders": [32, 64, 128, 255]},
+    "kernel": {"C": [0.1, 1.0, 10.0, 100.0], "gamma": [None, 0.01, 0.1, 1.0], "epsilon": [0.01, 0.1, 0.5]},
+}
+
+
+def family_grid_search(spark: SparkSession, design: DataFrame, family: str, target: str,
+                       grid: dict[str, list] | None = None, parallelism: int = 8) -> DataFrame:
+    """Every combination of a family's grid (``GRIDS`` unless given), scored by mean per-fold RMSE."""
+    grid = grid or GRIDS[family]
+    settings = [dict(zip(grid, values)) for values in itertools.product(*grid.values())]
+    scores = parallel([lambda p=p: mean_fold_rmse(design, family, target, p, 1) for p in settings], parallelism)
+    return _search_frame(spark, [(i, p, s) for i, (p, s) in enumerate(zip(settings, scores))])
+
+
 # parameter ranges searched per family: (kind, low, high); kinds: 'log' uniform in log
 # space, 'int' integer in [low, high], 'choice' one of the listed values
 SEARCH_SPACES: dict[str, dict[str, tuple]] = {
     "ridge": {"alpha": ("log", 0.01, 100.0)},
+    "poly": {"degree": ("int", 2, 4)},
     "tree": {"max_depth": ("int", 3, 30), "min_leaf": ("int", 1, 5)},
     "forest": {"trees": ("int", 50, 500), "max_depth": ("int", 3, 30), "min_leaf": ("int", 1, 5),
                "bootstrap": ("choice", True, False)},

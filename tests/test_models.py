@@ -81,3 +81,15 @@ def test_best_model_lookup_breaks_ties_by_family_then_experiment(spark):
                                 "experiment string, target string, family string, val_rmse double, path string")
     got = {r["target"]: r["path"] for r in tr.best_model_lookup(reg).collect()}
     assert got == {"oee": "p3", "qual": "p5"}
+
+
+def test_grid_of_a_family_is_tried_in_full(spark):
+    df, _, _ = _design(spark)
+    got = tr.family_grid_search(spark, df, "tree", "y", {"max_depth": [1, 5], "min_leaf": [2]}).collect()
+    assert {(r["params"]["max_depth"], r["is_best"]) for r in got} == {("1", False), ("5", True)}
+
+
+def test_every_tuned_parameter_is_one_of_its_family():
+    for spaces in (tr.GRIDS, tr.SEARCH_SPACES):
+        for family, space in spaces.items():
+            assert set(space) <= set(fam.DEFAULTS[family]), family
