@@ -98,11 +98,12 @@ def candidate_groups(texts: DataFrame, sizes: DataFrame, percent: int, fragments
     return connected_components(rare.join(leaders, "hash").select(F.col("owner").alias("a"), F.col("leader").alias("b")))
 
 
-def similar_links(texts: DataFrame, groups: DataFrame, percent: int, fragments: int) -> DataFrame:
-    """Links (``a``, ``b``) that connect the similar owners of each candidate group.
+def units_of_work(texts: DataFrame, groups: DataFrame, fragments: int) -> DataFrame:
+    """``owner`` and ``text`` of each candidate group, with the ``unit`` in which they are compared.
 
     A group is cut into blocks of about ``BLOCK`` owners, and each pair of blocks is one unit of
-    work; small groups share units. No pair is emitted but the links that connect.
+    work; small groups share units. Copies of a text count once, however many ``texts`` holds: they
+    are dropped before a unit is gathered, so that its size depends on distinct texts only.
     """
     blocks = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / F.lit(float(BLOCK))).cast("int").alias("blocks"))
     members = (groups.join(blocks, "component")
@@ -112,16 +113,20 @@ def similar_links(texts: DataFrame, groups: DataFrame, percent: int, fragments:
                        F.greatest("mine", "other").alias("high"), "blocks"))
     unit = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(4 * fragments))).otherwise(
         F.xxhash64("component", "low", "high"))
+    single = texts.groupBy("owner").agg(F.first("text").alias("text"))
+    return single.join(members, "owner").withColumn("unit", unit)
+
 
+def similar_links(texts: DataFrame, groups: DataFrame, percent: int, fragments: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect the similar owners of each candidate group; no other pair is emitted."""
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         out = []
         for _, part in rows.groupby(["component", "low", "high"], sort=False):
-            part = part.drop_duplicates("owner")
             if len(part) > 1:
                 out += spanning_links(part["owner"].to_numpy(), [word_shingles(t) for t in part["text"]], percent)
         return pd.DataFrame(out, columns=["a", "b"])
 
-    return texts.join(members, "owner").withColumn("unit", unit).groupBy("unit").applyInPandas(link, "a long, b long")
+    return units_of_work(texts, groups, fragments).groupBy("unit").applyInPandas(link, "a long, b long")
 
 
 def duplicate_classes(rows: DataFrame, doc_id: str, text: str, percent: int, fragments: int) -> tuple[DataFrame, DataFrame]:
