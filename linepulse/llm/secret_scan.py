@@ -8,6 +8,7 @@ paths and repeated strings add few, random keys add nearly their length.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from typing import NamedTuple
 
 import pandas as pd
@@ -24,7 +25,15 @@ NAMED = ("password", "passwd", "secret", "token", "apikey", "api_key")
 HINTS = ("password", "passwd", "passphrase", "pwd", "secret", "token", "credential", "bearer", "authorization",
          "signature", "key")
 SENSITIVE = re.compile("|".join(HINTS), re.IGNORECASE | re.ASCII)
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+# the n of an escaped line break is no part of a key
+CANDIDATE = re.compile(r"(?:(?<!\\)|(?![nrt]))[A-Za-z0-9+/_=-]{16,}")
+# what can stand between a key's header and its first line
+PREAMBLE = re.compile(r"(?:[\x20A-Z]*-----(?:\s|\\[rn])*(?:[A-Za-z-]+:\x20[^\n\\]*(?:\s|\\[rn])+)*)?")
+# a real or escaped line break inside a value, with the marks and indents around it, and a line of its own
+WRAP = re.compile(r"""["'\x20\t,.+\\]*?(?:\r?\n|(?:\\r)?\\n)[\x20\t>#*|"']*""")
+LINE = re.compile(r"""[A-Za-z0-9+/_=-]++(?=["'<]|[\x20\t,;)\]}\\]*(?:[\r\n]|\\[rn]|\Z))""")
+FOOTER = re.compile(r"(?:\s|\\[rn])*-----END")
+BETWEEN = re.compile(r"(?:\\[nrt]|[^A-Za-z0-9])*")
 # names and words that code around secrets is full of; the compressor knows them beforehand
 IDENTIFIERS = ("client_id client_secret access_key_id secret_access_key private_key public_key api_key auth_token "
                "session_token refresh_token password username hostname localhost example changeme placeholder "
@@ -62,25 +71,70 @@ def marginal_share(candidate: str, around: str) -> float:
     return (len(packer.compress(candidate.encode())) - len(packer.compress(b""))) / len(candidate)
 
 
+def wrapped_lines(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Ranges of the lines of a value whose first line is given: full ones have its width, the last may be shorter."""
+    lines, width = [(start, end)], end - start
+    while (gap := WRAP.match(text, lines[-1][1])) and (line := LINE.match(text, gap.end())):
+        size = len(line[0])
+        # after a single full line, a short one could be any word
+        if size > width or (size < width and len(lines) == 1 and line[0][-1] != "=" and not FOOTER.match(text, line.end())):
+            break
+        lines.append(line.span())
+        if size < width:
+            break
+    return lines
+
+
+def is_novel(secret: str, around: str, least: float) -> bool:
+    """Whether a string has letters and digits and can't be shortened much."""
+    return (any(c.isdigit() for c in secret) and any(c.isalpha() for c in secret)
+            and marginal_share(secret, around) >= least)
+
+
 def novel_spans(text: str, found: list[Span], reach: int = 48, around: int = 256, least: float = 0.75) -> list[Span]:
-    """Hard-to-compress strings within ``reach`` characters after a sensitive word, outside ``found``."""
+    """Hard-to-compress strings that start within ``reach`` characters after a sensitive word, outside ``found``.
+
+    A string is taken to its end, over all lines of a wrapped value. What directly follows a find is in reach too.
+    """
     spans, done = [], 0
     low = text.lower()
     if not any(hint in low for hint in HINTS):
         return spans
+    covered: list[list[int]] = []  # found ranges, merged
+    for s in sorted(found):
+        if covered and s.start <= covered[-1][1]:
+            covered[-1][1] = max(covered[-1][1], s.end)
+        else:
+            covered.append([s.start, s.end])
+    ends = [end for _, end in covered]
+
+    def is_covered(start: int, end: int) -> bool:
+        at = bisect_right(ends, start)
+        return at < len(ends) and covered[at][0] < end
+
     for word in SENSITIVE.finditer(text):
-        for m in CANDIDATE.finditer(text, max(done, word.end()), min(len(text), word.end() + reach + 512)):
-            start, end = m.span()
-            if start > word.end() + reach:
-                break
-            done = end
-            if any(s.start < end and start < s.end for s in found):
-                continue
-            secret = m[0]
-            if not (any(c.isdigit() for c in secret) and any(c.isalpha() for c in secret)):
-                continue
-            if marginal_share(secret, text[max(0, start - around):start] + text[end:end + around]) >= least:
-                spans.append(Span(start, end, "novel", start))
+        done = max(done, word.end())
+        limit = PREAMBLE.match(text, word.end()).end() + reach
+        while near := CANDIDATE.search(text, done, min(len(text), limit + 16)):
+            start, end = CANDIDATE.match(text, near.start()).span()
+            lines = wrapped_lines(text, start, end)
+            while True:
+                last = lines[-1][1]
+                free = [line for line in lines if not is_covered(*line)]
+                novel = bool(free) and is_novel("".join(text[a:b] for a, b in lines),
+                                                text[max(0, start - around):start] + text[last:last + around], least)
+                if novel or not free or len(lines) == 1:
+                    break
+                lines = lines[:1]
+            done = last
+            if novel:
+                for a, b in free:
+                    if spans and spans[-1].end >= start and not is_covered(spans[-1].end, a):
+                        spans[-1] = spans[-1]._replace(end=b)
+                    else:
+                        spans.append(Span(a, b, "novel", a))
+            if novel or not free:
+                limit = max(limit, BETWEEN.match(text, done).end())
     return spans
 
 
