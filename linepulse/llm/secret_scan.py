@@ -2,13 +2,16 @@
 
 A candidate is a long run of key characters near a sensitive word. Zstandard, primed with common
 identifiers and the text around the candidate, shows how many bytes the candidate adds: names,
-paths and repeated strings add few, random keys add nearly their length.
+paths and repeated strings add few, random keys add nearly as many as any random string of their
+alphabet and length.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from bisect import bisect_right
+from functools import lru_cache
 from typing import NamedTuple
 
 import pandas as pd
@@ -40,6 +43,11 @@ IDENTIFIERS = ("client_id client_secret access_key_id secret_access_key private_
                "authorization bearer basic content-type application/json environment configuration settings "
                "https://www.example.com/path/index.html import from return function class static const default "
                "abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 ")
+# narrower ones first
+ALPHABETS = ("0123456789abcdef", "0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+             "abcdefghijklmnopqrstuvwxyz234567", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+             "0123456789abcdefghijklmnopqrstuvwxyz",
+             "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
 
 
 class Span(NamedTuple):
@@ -71,6 +79,20 @@ def marginal_share(candidate: str, around: str) -> float:
     return (len(packer.compress(candidate.encode())) - len(packer.compress(b""))) / len(candidate)
 
 
+@lru_cache(maxsize=4096)
+def random_share(alphabet: str, size: int) -> float:
+    """``marginal_share`` of a random string."""
+    return marginal_share("".join(random.Random(size).choices(alphabet, k=size)), "")
+
+
+def novelty(candidate: str, around: str) -> float:
+    """Bytes that the candidate adds, as a share of what a random string of its alphabet and length adds."""
+    used = {c for c in candidate if c.isalnum()}
+    alphabet = next(a for a in ALPHABETS if used <= set(a))
+    # the share hardly changes in longer strings
+    return marginal_share(candidate, around) / random_share(alphabet, min(len(candidate), 4096))
+
+
 def wrapped_lines(text: str, start: int, end: int) -> list[tuple[int, int]]:
     """Ranges of the lines of a value whose first line is given: full ones have its width, the last may be shorter."""
     lines, width = [(start, end)], end - start
@@ -88,7 +110,7 @@ def wrapped_lines(text: str, start: int, end: int) -> list[tuple[int, int]]:
 def is_novel(secret: str, around: str, least: float) -> bool:
     """Whether a string has letters and digits and can't be shortened much."""
     return (any(c.isdigit() for c in secret) and any(c.isalpha() for c in secret)
-            and marginal_share(secret, around) >= least)
+            and novelty(secret, around) >= least)
 
 
 def novel_spans(text: str, found: list[Span], reach: int = 48, around: int = 256, least: float = 0.75) -> list[Span]:
