@@ -8,6 +8,7 @@ saying) from abuse, which lowers or raises its weight.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from dataclasses import dataclass
 
@@ -21,6 +22,7 @@ THRESHOLD = 0.7
 BASE_TERMS = ("idiot", "stupid", "moron", "loser", "clown", "scum", "trash", "pathetic", "worthless",
               "disgusting", "imbecile", "bastard", "asshole", "bitch", "retard", "dumbass", "fucking", "bullshit")
 MARKS = "\"'“”„‚‘’«»()[]{}.,;:!?*$%&#|<>-_"
+LETTERS = re.compile(r"[^\W\d_]+")
 QUOTES = frozenset("\"“”„«»‘’")
 SAYING = frozenset("said says called calls wrote quote quoted word term means insult".split())
 ADDRESS = frozenset("you your you're yours u ur".split())
@@ -104,7 +106,10 @@ class EditTrie:
 
 
 class _Matches(dict):
-    """Matches of the words seen so far, emptied when it holds ``limit`` words."""
+    """Matches of the words seen so far, emptied when it holds ``limit`` words.
+
+    A word is looked up as a whole and by each run of letters in it; very long ones are not kept.
+    """
 
     def __init__(self, terms: tuple[str, ...], limit: int = 600_000):
         super().__init__()
@@ -113,8 +118,10 @@ class _Matches(dict):
     def __missing__(self, word: str):
         if len(self) >= self.limit:
             self.clear()
-        found = self.trie.match(word.strip(MARKS).lower()) if len(word) <= 64 else None
-        self[word] = found
+        whole = word.strip(MARKS).lower()
+        found = tuple({m for part in {whole, *LETTERS.findall(whole)} if (m := self.trie.match(part))})
+        if len(word) <= 64:
+            self[word] = found
         return found
 
 
@@ -137,8 +144,8 @@ def toxic_finds(text: str, terms: tuple[str, ...]) -> list[str]:
     if terms not in _seen:
         _seen[terms] = _Matches(terms)
     words = text.split()
-    return sorted({f"{found[0]}:{found[1]}:{context_of(words, i)}"
-                   for i, found in enumerate(map(_seen[terms].__getitem__, words)) if found})
+    return sorted({f"{term}:{edits}:{context_of(words, i)}"
+                   for i, found in enumerate(map(_seen[terms].__getitem__, words)) for term, edits in found})
 
 
 @dataclass(frozen=True)
