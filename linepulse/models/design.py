@@ -9,7 +9,7 @@ training rows, its cross-validation fold.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +31,10 @@ def feature_names(lines: list[str]) -> list[str]:
 def design_table(encoded: DataFrame, split: DataFrame, folds: DataFrame,
                  stats: dict[str, tuple[float, float]] | None = None,
                  lines: list[str] | None = None) -> tuple[DataFrame, list[str]]:
-    """(design DataFrame, feature names). ``encoded`` is the training set with code columns."""
+    """(design DataFrame, feature names). ``encoded`` is the training set with code columns.
+
+    Rows are dealt and sorted by row id, so seeded fits repeat exactly.
+    """
     feats = prepare.NUMERIC_FEATURES
     stats = stats or prepare.feature_stats(encoded, feats)
     lines = lines if lines is not None else line_list(encoded)
@@ -39,10 +42,37 @@ def design_table(encoded: DataFrame, split: DataFrame, folds: DataFrame,
     ind = {f"line={ln}": F.when(F.col("line") == ln, 1.0).otherwise(0.0) for ln in lines[:-1]}
     names = feature_names(lines)
     rows = encoded.select(prepare.row_id().alias("row_id"), *[F.col(t) for t in TARGETS],
-                          *[e.alias(n) for n, e in {**z, **ind}.items()])
+                          *[e.alias(n) for n, e in {**z, **ind}.items()], *[F.col(c).alias(f"{c}_raw") for c in CODES])
     rows = rows.join(split, "row_id").join(folds, "row_id", "left")
     assembled = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
-    return assembled.select("row_id", "is_holdout", "fold", "features", *TARGETS, *names), names
+    kept = assembled.select("row_id", "is_holdout", "fold", "features", *TARGETS, *names, *[f"{c}_raw" for c in CODES])
+    return kept.repartition("row_id").sortWithinPartitions("row_id"), names
+
+
+CODES = ["product_code_enc", "previous_product_code_enc"]
+
+
+def with_code_indicators(design: DataFrame, names: list[str]) -> DataFrame:
+    """The design with one sparse indicator per product and predecessor in place of their codes as numbers.
+
+    Products that no training row has share one more indicator. The other inputs are also kept apart as
+    ``numbers`` and the indicators as ``code_indicators``, for families that combine inputs.
+    """
+    train = design.where(~F.col("is_holdout"))
+    raw, hot = [f"{c}_raw" for c in CODES], [f"{c}_indicators" for c in CODES]
+    known = train.agg(*[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in raw]).first()
+    seen = design
+    for c in raw:
+        of_train = train.where(F.col(c).isNotNull()).select(F.col(c).alias(f"__{c}")).distinct()
+        # beyond the largest code of the training rows lies the shared indicator
+        seen = (seen.join(of_train, F.col(c) == F.col(f"__{c}"), "left")
+                .withColumn(c, F.coalesce(F.col(f"__{c}"), F.lit(known[c] + 1)).cast("double")).drop(f"__{c}"))
+    encoder = OneHotEncoder(inputCols=raw, outputCols=hot, handleInvalid="keep", dropLast=False)
+    out = encoder.fit(seen.where(~F.col("is_holdout"))).transform(seen)
+    for parts, name in (([n for n in names if n not in CODES], "numbers"), (hot, "code_indicators"),
+                        (["numbers", "code_indicators"], "features")):
+        out = VectorAssembler(inputCols=parts, outputCol=name).transform(out.drop(name))
+    return out.drop(*raw, *hot).repartition("row_id").sortWithinPartitions("row_id")
 
 
 def clip_prediction(target: str, col):

@@ -1,25 +1,26 @@
 """Custom model families trained data-parallel on Spark, scored in Arrow batches.
 
-* KernelRegressor: epsilon-insensitive regression on random Fourier features of an
-  RBF kernel (Rahimi and Recht, 2007) or on the raw scaled inputs. Least squares on
-  the features (one aggregation of Z'Z and Z'y) gives the start; full-batch
-  subgradient steps on the epsilon-insensitive loss refine it.
-* NetworkRegressor: two hidden layers of rectified-linear units and one output,
-  RMSE loss, Adam. Each round every partition runs a few local epochs from the
-  current weights and the weights are averaged by row count (model averaging);
-  an inner validation part of the training rows (never the holdout) drives early
-  stopping, and the best weights are kept.
-
-Partitions compute with NumPy in ``mapInPandas``; only weights and sums reach the Spark driver.
+* KernelRegressor: epsilon-insensitive regression on random Fourier features of an RBF kernel
+  (Rahimi and Recht, 2007) or on the raw scaled inputs, by reweighted least squares. The loss grows
+  only linearly, so single extreme rows pull little and none has to be left out.
+* NetworkRegressor: two hidden layers of rectified-linear units and one output, RMSE loss, Adam on
+  the gradient of all training rows. An inner validation part of the training rows (never the
+  holdout) ends the training, and the best weights are kept.
+
+Both need nothing but sums over all rows at each step, so the result does not depend on how the rows
+are partitioned, up to rounding. The rows are held as blocks of NumPy arrays. Each step sums over the
+blocks on the executors; if all rows fit in one block, its task takes all steps at once.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -27,6 +28,9 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Block = tuple[np.ndarray, np.ndarray, np.ndarray]  # inputs, labels, whether a row is for inner validation
+Summed = Callable[[Callable[[Block], np.ndarray]], np.ndarray]
+
 
 class LayeredModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     """Adds ``prediction``: scaled inputs passed through layers of weights, bias and activation.
@@ -53,181 +57,169 @@ class LayeredModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         return dataset.withColumn("prediction", F.pandas_udf(score, "double")(vector_to_array("features")))
 
 
-def _layered(mean, sd, layers) -> LayeredModel:
-    spec = {"mean": np.asarray(mean).tolist(), "sd": np.asarray(sd).tolist(),
+def _layered(scale: np.ndarray, layers) -> LayeredModel:
+    spec = {"mean": scale[0].tolist(), "sd": scale[1].tolist(),
             "layers": [(np.asarray(w).tolist(), np.asarray(b).tolist(), kind) for w, b, kind in layers]}
     return LayeredModel()._set(network=json.dumps(spec))
 
 
-def _partition_sums(kind: str, state: dict):
-    """mapInPandas function returning per-partition sums as one row of a float array."""
-    import math
-
-    import numpy as np
-    import pandas as pd
-
-    def features(pdf):
-        x = np.stack(pdf["x"].to_numpy()) if len(pdf) else np.zeros((0, state["p"]))
-        return (x - state["mean"]) / state["sd"]
-
-    def rff(x):
-        if state.get("W") is None:
-            return x
-        return math.sqrt(2.0 / state["W"].shape[0]) * np.cos(x @ state["W"].T + state["b"])
-
-    def run(batches):
-        acc = None
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            y = pdf["y"].to_numpy(dtype=float)
-            if kind != "moments":
-                z = rff(features(pdf))
-                z1 = np.hstack([z, np.ones((len(z), 1))])
-            if kind == "moments":
-                x = np.stack(pdf["x"].to_numpy())
-                part = np.concatenate([[len(x)], x.sum(0), (x * x).sum(0)])
-            elif kind == "gram":
-                part = np.concatenate([(z1.T @ z1).ravel(), z1.T @ y])
-            else:
-                r = y - z1 @ state["w"]
-                g = np.where(np.abs(r) > state["eps"], -np.sign(r), 0.0)
-                part = np.concatenate([z1.T @ g, [np.maximum(np.abs(r) - state["eps"], 0).sum(), len(y)]])
-            acc = part if acc is None else acc + part
-        if acc is not None:
-            yield pd.DataFrame({"v": [acc.tolist()]})
+def _to_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        if len(batch):
+            yield pd.DataFrame({"x": [np.stack(batch["x"].to_numpy()).astype(float).tobytes()],
+                                "y": [batch["y"].to_numpy(float).tobytes()], "held": [batch["held"].to_numpy(bool).tobytes()]})
+
 
-    return run
+def _from_block(row) -> Block:
+    y = np.frombuffer(row["y"])
+    return np.frombuffer(row["x"]).reshape(len(y), -1), y, np.frombuffer(row["held"], bool)
 
 
-def _reduce(df: DataFrame, kind: str, state: dict) -> np.ndarray:
-    rows = df.mapInPandas(_partition_sums(kind, state), "v array<double>").collect()
-    return np.sum([np.array(r["v"]) for r in rows], axis=0)
+def _train_on_sums(dataset: DataFrame, label: str, steps: Callable[[Summed], object], held_share: int = 0, seed: int = 42):
+    """Run ``steps(summed)``, where ``summed(f)`` adds up the array ``f(block)`` over all rows.
 
+    With ``held_share``, one row in so many is marked for inner validation, by a hash of its row id.
+    """
+    held = F.pmod(F.xxhash64(F.lit(seed), "row_id"), F.lit(held_share)) == 0 if held_share else F.lit(False)
+    rows = dataset.where(F.col(label).isNotNull()).select(
+        vector_to_array("features").alias("x"), F.col(label).cast("double").alias("y"), held.alias("held"))
+    # executors that are lost only cost the blocks they held; Spark makes those again from the training rows
+    blocks = rows.mapInPandas(_to_blocks, "x binary, y binary, held binary").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if blocks.count() == 1:
+            return blocks.rdd.map(_from_block).map(lambda block: steps(lambda f: f(block))).first()
+        arrays = blocks.rdd.map(_from_block)
+        return steps(lambda f: arrays.map(f).treeReduce(np.add))
+    finally:
+        blocks.unpersist()
+
+
+def _scale(summed: Summed) -> np.ndarray:
+    """Mean and population deviation (0 taken as 1) of each input, then of the label, as two rows."""
+    def moments(block: Block) -> np.ndarray:
+        columns = np.column_stack(block[:2])
+        return np.stack([np.full(columns.shape[1], len(columns)), columns.sum(0), (columns ** 2).sum(0)])
+
+    n, total, squares = summed(moments)
+    sd = np.sqrt(np.maximum(squares / n - (total / n) ** 2, 0.0))
+    return np.stack([total / n, np.where(sd > 1e-12, sd, 1.0)])
+
+
+def _kernel_steps(p: dict) -> Callable[[Summed], tuple]:
+    def steps(summed: Summed) -> tuple:
+        scale = _scale(summed)
+        width, epsilon = scale.shape[1] - 1, float(p["epsilon"])
+        projection = None
+        if p["kernel"] == "rbf":
+            rng = np.random.default_rng(int(p["seed"]))
+            gamma = p["gamma"] or 1.0 / width
+            projection = (rng.normal(0.0, math.sqrt(2.0 * gamma), (width, int(p["components"]))),
+                          rng.uniform(0.0, 2 * math.pi, int(p["components"])))
+
+        def inputs(block: Block) -> tuple[np.ndarray, np.ndarray]:
+            x = (block[0] - scale[0, :-1]) / scale[1, :-1]
+            if projection:
+                x = math.sqrt(2.0 / len(projection[1])) * np.cos(x @ projection[0] + projection[1])
+            return np.column_stack([x, np.ones(len(x))]), (block[1] - scale[0, -1]) / scale[1, -1]
+
+        def equations(block: Block) -> np.ndarray:
+            """Normal equations of the quadratic that touches the loss at the present weights.
+
+            max(|r| - e, 0) is half of |r - e| + |r + e|, less e; each of the two is bounded by a parabola.
+            """
+            z, y = inputs(block)
+            r = y - z @ weights
+            above, below = 1 / np.maximum(np.abs(r - epsilon), 1e-3), 1 / np.maximum(np.abs(r + epsilon), 1e-3)
+            pull = above + below
+            aim = y - epsilon * (above - below) / pull
+            return (z * pull[:, None]).T @ np.column_stack([z, aim])
+
+        size = (len(projection[1]) if projection else width) + 1
+        weights = np.zeros(size)
+        penalty = np.eye(size) * 2 / float(p["C"])
+        penalty[-1, -1] = 0.0
+        for _ in range(int(p["steps"])):
+            sums = summed(equations)
+            before, weights = weights, np.linalg.lstsq(sums[:, :-1] + penalty, sums[:, -1], rcond=None)[0]
+            if np.abs(weights - before).max() < 1e-4 * max(1.0, np.abs(weights).max()):
+                break
+        return scale, projection, weights
 
-def _training_frame(dataset: DataFrame, label: str) -> DataFrame:
-    return dataset.where(F.col(label).isNotNull()).select(
-        vector_to_array("features").alias("x"), F.col(label).cast("double").alias("y"))
+    return steps
 
 
 class KernelRegressor(Estimator):
+    """``epsilon`` counts in deviations of the label, so it means the same for a ratio and for hours."""
+
     def __init__(self, label: str, params: dict):
         super().__init__()
         self.label = label
         self.params_ = params
 
     def _fit(self, dataset: DataFrame) -> LayeredModel:
-        p = self.params_
-        # epsilon counts in deviations of the label, so it means the same for a ratio and for hours
-        y_mean, y_sd = dataset.agg(F.avg(self.label), F.stddev_pop(self.label)).first()
-        y_sd = y_sd or 1.0
-        df = _training_frame(dataset, self.label).withColumn("y", (F.col("y") - y_mean) / y_sd).persist()
-        try:
-            dim = dataset.select("features").first()[0].size
-            mom = _reduce(df, "moments", {"p": dim})
-            n = mom[0]
-            mean = mom[1:dim + 1] / n
-            sd = np.sqrt(np.maximum(mom[dim + 1:] / n - mean ** 2, 0.0))
-            sd[sd == 0] = 1.0
-            state = {"p": dim, "mean": mean, "sd": sd, "W": None, "b": None}
-            if p.get("kernel", "rbf") == "rbf":
-                gamma = p.get("gamma") or 1.0 / dim
-                rng = np.random.default_rng(int(p.get("seed", 42)))
-                d = int(p.get("components", 100))
-                state["W"] = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(d, dim))
-                state["b"] = rng.uniform(0.0, 2 * math.pi, size=d)
-            k = (state["W"].shape[0] if state["W"] is not None else dim) + 1
-            g = _reduce(df, "gram", state)
-            ztz, zty = g[:k * k].reshape(k, k), g[k * k:]
-            reg = np.eye(k) / (float(p.get("C", 1.0)) * 1.0)
-            reg[-1, -1] = 0.0
-            w = np.linalg.lstsq(ztz + reg, zty, rcond=None)[0]
-            state["eps"] = float(p.get("epsilon", 0.1))
-            lam = 1.0 / (2.0 * float(p.get("C", 1.0)) * n)
-            m1, m2 = np.zeros(k), np.zeros(k)
-            best_w, best_loss = w.copy(), math.inf
-            for step in range(1, int(p.get("steps", 30)) + 1):
-                state["w"] = w
-                out = _reduce(df, "grad", state)
-                grad = out[:k] / n + 2 * lam * np.concatenate([w[:-1], [0.0]])
-                loss = out[k] / n + lam * float(w[:-1] @ w[:-1])
-                if loss < best_loss:
-                    best_w, best_loss = w.copy(), loss
-                m1 = 0.9 * m1 + 0.1 * grad
-                m2 = 0.999 * m2 + 0.001 * grad * grad
-                w = w - 0.01 * (m1 / (1 - 0.9 ** step)) / (np.sqrt(m2 / (1 - 0.999 ** step)) + 1e-8)
-        finally:
-            df.unpersist()
-        best_w = best_w * y_sd
-        best_w[-1] += y_mean
-        return _kernel_model(state, best_w)
-
-
-def _kernel_model(state, w) -> LayeredModel:
-    if state["W"] is None:
-        return _layered(state["mean"], state["sd"], [(w[:-1, None], w[-1:], "linear")])
-    scale = math.sqrt(2.0 / state["W"].shape[0])
-    return _layered(state["mean"], state["sd"], [(state["W"].T, state["b"], "cos"),
-                                                 (w[:-1, None] * scale, w[-1:], "linear")])
-
-
-def _network_rounds(state: dict):
-    """mapInPandas function: local Adam epochs on a partition, returning its weights and losses."""
-    import math
-
-    import numpy as np
-    import pandas as pd
-
-    def forward(ws, x):
-        (w1, b1), (w2, b2), (w3, b3) = ws
-        h1 = np.maximum(x @ w1 + b1, 0)
-        h2 = np.maximum(h1 @ w2 + b2, 0)
-        return h1, h2, (h2 @ w3 + b3).ravel()
-
-    def run(batches):
-        frames = [pdf for pdf in batches if len(pdf)]
-        if not frames:
-            return
-        pdf = pd.concat(frames)
-        x = (np.stack(pdf["x"].to_numpy()) - state["mean"]) / state["sd"]
-        y = pdf["y"].to_numpy(dtype=float)
-        val = pdf["val"].to_numpy(dtype=bool)
-        xt, yt, xv, yv = x[~val], y[~val], x[val], y[val]
-        ws = [(np.array(a), np.array(b)) for a, b in state["weights"]]
-        val_sse = float(((forward(ws, xv)[2] - yv) ** 2).sum()) if len(yv) else 0.0
-        m = [(np.zeros_like(a), np.zeros_like(b)) for a, b in ws]
-        v = [(np.zeros_like(a), np.zeros_like(b)) for a, b in ws]
-        for step in range(1, state["local_epochs"] + 1):
-            if not len(yt):
+        scale, projection, weights = _train_on_sums(dataset, self.label, _kernel_steps(self.params_))
+        mean, sd = scale[:, -1]
+        last, bias = weights[:-1, None] * sd, weights[-1:] * sd + mean
+        if not projection:
+            return _layered(scale[:, :-1], [(last, bias, "linear")])
+        return _layered(scale[:, :-1], [(*projection, "cos"), (last * math.sqrt(2.0 / len(projection[1])), bias, "linear")])
+
+
+def _layers(flat: np.ndarray, width: int, hidden: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Views of the flat weights as (weights, bias) of the three layers."""
+    out, at = [], 0
+    for rows, columns in ((width, hidden), (hidden, hidden), (hidden, 1)):
+        out.append((flat[at:at + rows * columns].reshape(rows, columns), flat[at + rows * columns:at + (rows + 1) * columns]))
+        at += (rows + 1) * columns
+    return out
+
+
+def _network_steps(p: dict) -> Callable[[Summed], tuple]:
+    def steps(summed: Summed) -> tuple:
+        scale = _scale(summed)
+        width, hidden = scale.shape[1] - 1, int(p["hidden"])
+        rng = np.random.default_rng(int(p["seed"]))
+        flat = np.zeros((width + 1) * hidden + (hidden + 1) * hidden + hidden + 1)
+        for w, _ in _layers(flat, width, hidden)[:2]:  # the last layer starts at the mean of the label
+            w[...] = rng.normal(0, math.sqrt(2.0 / len(w)), w.shape)
+
+        def gradient(block: Block) -> np.ndarray:
+            """Squared error and rows, for training and for inner validation, then the gradient of the former."""
+            x = (block[0] - scale[0, :-1]) / scale[1, :-1]
+            (w1, b1), (w2, b2), (w3, b3) = _layers(flat, width, hidden)
+            first = np.maximum(x @ w1 + b1, 0)
+            second = np.maximum(first @ w2 + b2, 0)
+            r = (second @ w3 + b3).ravel() - (block[1] - scale[0, -1]) / scale[1, -1]
+            held = block[2]
+            top = np.where(held, 0.0, r)[:, None]
+            middle = (top @ w3.T) * (second > 0)
+            low = (middle @ w2.T) * (first > 0)
+            parts = [np.concatenate([(a.T @ b).ravel(), b.sum(0)]) for a, b in ((x, low), (first, middle), (second, top))]
+            return np.concatenate([[r[~held] @ r[~held], (~held).sum(), r[held] @ r[held], held.sum()], *parts])
+
+        best, least, stall = flat.copy(), math.inf, 0
+        slope, curve = np.zeros_like(flat), np.zeros_like(flat)
+        for epoch in range(1, int(p["epochs"]) + 1):
+            sums = summed(gradient)
+            # a table too small for an inner validation part is watched on its training rows
+            watched = sums[2] / sums[3] if sums[3] else sums[0] / max(sums[1], 1)
+            if watched < least - 1e-12:
+                best, least, stall = flat.copy(), watched, 0
+            else:
+                stall += 1
+            if stall >= int(p["patience"]) or not sums[1]:
                 break
-            h1, h2, out = forward(ws, xt)
-            r = out - yt
-            rmse = math.sqrt(max(float((r * r).mean()), 1e-12))
-            d3 = (r / (len(yt) * rmse))[:, None]
-            g3 = (h2.T @ d3, d3.sum(0))
-            d2 = (d3 @ ws[2][0].T) * (h2 > 0)
-            g2 = (h1.T @ d2, d2.sum(0))
-            d1 = (d2 @ ws[1][0].T) * (h1 > 0)
-            g1 = (xt.T @ d1, d1.sum(0))
-            new = []
-            for i, (g, (a, b)) in enumerate(zip((g1, g2, g3), ws)):
-                pair = []
-                for j, (gj, pj) in enumerate(zip(g, (a, b))):
-                    m[i][j][...] = 0.9 * m[i][j] + 0.1 * gj
-                    v[i][j][...] = 0.999 * v[i][j] + 0.001 * gj * gj
-                    mh = m[i][j] / (1 - 0.9 ** step)
-                    vh = v[i][j] / (1 - 0.999 ** step)
-                    pair.append(pj - state["rate"] * mh / (np.sqrt(vh) + 1e-8))
-                new.append(tuple(pair))
-            ws = new
-        flat = np.concatenate([np.concatenate([a.ravel(), b.ravel()]) for a, b in ws])
-        yield pd.DataFrame({"w": [flat.tolist()], "n": [float(len(yt))], "val_sse": [val_sse],
-                            "val_n": [float(len(yv))]})
-
-    return run
+            g = sums[4:] / (sums[1] * max(math.sqrt(sums[0] / sums[1]), 1e-6))
+            slope, curve = 0.9 * slope + 0.1 * g, 0.999 * curve + 0.001 * g * g
+            flat -= float(p["rate"]) * slope / (1 - 0.9 ** epoch) / (np.sqrt(curve / (1 - 0.999 ** epoch)) + 1e-8)
+        return scale, best
+
+    return steps
 
 
 class NetworkRegressor(Estimator):
+    """Needs the columns ``row_id``, ``features`` and the label."""
+
     def __init__(self, label: str, params: dict):
         super().__init__()
         self.label = label
@@ -235,50 +227,7 @@ class NetworkRegressor(Estimator):
 
     def _fit(self, dataset: DataFrame) -> LayeredModel:
         p = self.params_
-        dim, hid = dataset.select("features").first()[0].size, int(p.get("hidden", 20))
-        local = int(p.get("local_epochs", 20))
-        rounds = max(1, int(p.get("epochs", 2000)) // local)
-        patience = max(1, int(p.get("patience", 100)) // local)
-        rng = np.random.default_rng(int(p.get("seed", 42)))
-        shapes = [(dim, hid), (hid, hid), (hid, 1)]
-        weights = [(rng.normal(0, math.sqrt(2.0 / a), size=(a, b)), np.zeros(b)) for a, b in shapes]
-        weights[-1] = (np.zeros((hid, 1)), np.zeros(1))  # starts at the mean of the label
-        y_mean, y_sd = dataset.agg(F.avg(self.label), F.stddev_pop(self.label)).first()
-        y_sd = y_sd or 1.0
-        inner = (F.abs(F.xxhash64(F.lit(int(p.get("seed", 42))), "row_id")) % 10) == 0
-        df = (dataset.where(F.col(self.label).isNotNull())
-              .select(vector_to_array("features").alias("x"), ((F.col(self.label) - y_mean) / y_sd).alias("y"),
-                      inner.alias("val")).persist())
-        try:
-            mom = _reduce(df.select("x", "y"), "moments", {"p": dim})
-            n = mom[0]
-            mean = mom[1:dim + 1] / n
-            sd = np.sqrt(np.maximum(mom[dim + 1:] / n - mean ** 2, 0.0))
-            sd[sd == 0] = 1.0
-            best, best_loss, stall = weights, math.inf, 0
-            for _ in range(rounds):
-                state = {"weights": [(a.tolist(), b.tolist()) for a, b in weights], "mean": mean, "sd": sd,
-                         "rate": float(p.get("rate", 0.001)), "local_epochs": local}
-                rows = df.mapInPandas(_network_rounds(state),
-                                      "w array<double>, n double, val_sse double, val_n double").collect()
-                val_n = sum(r["val_n"] for r in rows)
-                val_loss = math.sqrt(sum(r["val_sse"] for r in rows) / val_n) if val_n else 0.0
-                if val_loss < best_loss - 1e-12:
-                    best, best_loss, stall = weights, val_loss, 0
-                else:
-                    stall += 1
-                    if stall >= patience:
-                        break
-                total = sum(r["n"] for r in rows) or 1.0
-                flat = sum(np.array(r["w"]) * r["n"] for r in rows) / total
-                weights, pos = [], 0
-                for a, b in shapes:
-                    w = flat[pos:pos + a * b].reshape(a, b)
-                    pos += a * b
-                    bias = flat[pos:pos + b]
-                    pos += b
-                    weights.append((w, bias))
-        finally:
-            df.unpersist()
-        best[-1] = (best[-1][0] * y_sd, best[-1][1] * y_sd + y_mean)
-        return _layered(mean, sd, [(w, b, kind) for (w, b), kind in zip(best, ("relu", "relu", "linear"))])
+        scale, flat = _train_on_sums(dataset, self.label, _network_steps(p), held_share=10, seed=int(p["seed"]))
+        first, second, (w, b) = _layers(flat, scale.shape[1] - 1, int(p["hidden"]))
+        mean, sd = scale[:, -1]
+        return _layered(scale[:, :-1], [(*first, "relu"), (*second, "relu"), (w * sd, b * sd + mean, "linear")])

@@ -8,26 +8,52 @@ model's output and scales with the number of runs and rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.models.design import RATIO_TARGETS
 
 RUN_KEY = ["experiment", "target", "family"]
-METRICS = ["rmse", "mae", "r2"]
+
+# turns the actual and predicted values of a set of rows into one number
+Metric = Callable[[Column, Column], Column]
+
+
+def rmse(actual: Column, predicted: Column) -> Column:
+    return F.sqrt(F.avg((actual - predicted) * (actual - predicted)))
+
+
+def mae(actual: Column, predicted: Column) -> Column:
+    return F.avg(F.abs(actual - predicted))
+
+
+def r2(actual: Column, predicted: Column) -> Column:
+    """1 - SSE/SST, null when SST is 0."""
+    e = actual - predicted
+    return F.lit(1.0) - F.try_divide(F.sum(e * e), F.count(F.lit(1)) * F.var_pop(actual))
+
+
+def median_ae(actual: Column, predicted: Column) -> Column:
+    """Median absolute error, exact; for groups of very many rows pass one built on ``percentile_approx``."""
+    return F.median(F.abs(actual - predicted))
+
+
+ERROR_METRICS: dict[str, Metric] = {"rmse": rmse, "mae": mae, "r2": r2}
+METRICS = list(ERROR_METRICS)
 
 
-def error_metrics(pred: DataFrame, keys: list[str]) -> DataFrame:
-    """RMSE, MAE, R squared (1 - SSE/SST, null when SST is 0) and row count per key."""
-    e = F.col("actual") - F.col("predicted")
-    return pred.groupBy(*keys).agg(
-        F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(F.abs(e)).alias("mae"),
-        (F.lit(1.0) - F.try_divide(F.sum(e * e), F.count(F.lit(1)) * F.var_pop("actual"))).alias("r2"),
-        F.count(F.lit(1)).alias("n"))
+def error_metrics(pred: DataFrame, keys: list[str], metrics: dict[str, Metric] | None = None) -> DataFrame:
+    """One column for each named metric, and the row count ``n``, per key."""
+    metrics = metrics or ERROR_METRICS
+    return pred.groupBy(*keys).agg(*[f(F.col("actual"), F.col("predicted")).alias(name) for name, f in metrics.items()],
+                                   F.count(F.lit(1)).alias("n"))
 
 
-def holdout_metrics(predictions: DataFrame) -> DataFrame:
-    return error_metrics(predictions, RUN_KEY)
+def holdout_metrics(predictions: DataFrame, metrics: dict[str, Metric] | None = None) -> DataFrame:
+    """RMSE, MAE and R squared per run, or the caller's own ``metrics``."""
+    return error_metrics(predictions, RUN_KEY, metrics)
 
 
 def composite_oee_metrics(predictions: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 import itertools
 import math
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 import numpy as np
@@ -21,17 +20,14 @@ from pyspark.sql import functions as F
 
 from linepulse.models import families as fam
 from linepulse.models.design import TARGETS, clip_prediction
+from linepulse.models.evaluation import Metric, error_metrics, median_ae, rmse
+from linepulse.models.parallel import parallel
+from linepulse.models.sizing import sized_params
 
 N_FOLDS = 5
 RIDGE_GRID = [0.01, 0.1, 1.0, 10.0, 100.0]
 
 
-def parallel(tasks, parallelism: int = 8):
-    """Run zero-argument callables concurrently (each submits its own Spark jobs)."""
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(lambda f: f(), tasks))
-
-
 def predict(model: PipelineModel, rows: DataFrame, target: str, keep: list[str], clip: bool = True) -> DataFrame:
     pred = model.transform(rows).select(*keep, F.col("prediction").alias("predicted"))
     if clip:
@@ -40,33 +36,25 @@ def predict(model: PipelineModel, rows: DataFrame, target: str, keep: list[str],
 
 
 def n_features(design: DataFrame) -> int:
-    return len(design.schema["features"].metadata.get("ml_attr", {}).get("attrs", {}).get("numeric", [])) or \
+    return design.schema["features"].metadata.get("ml_attr", {}).get("num_attrs") or \
         design.select("features").first()[0].size
 
 
 def holdout_predictions(design: DataFrame, family: str, targets=TARGETS, params: dict | None = None,
                         parallelism: int = 8) -> DataFrame:
-    """Fit on training rows, predict holdout rows: (row_id, target, predicted), clipped."""
+    """Fit on training rows at the size they support, predict holdout rows: (row_id, target, predicted), clipped."""
     train = design.where(~F.col("is_holdout"))
     hold = design.where(F.col("is_holdout"))
     nf = n_features(design)
 
     def one(t):
-        model = fam.fit(family, train, t, params, nf)
+        model = fam.fit(family, train, t, sized_params(family, train, t, params, nf), nf)
         return predict(model, hold, t, ["row_id"]).withColumn("target", F.lit(t))
 
     parts = parallel([lambda t=t: one(t) for t in targets], parallelism)
     return reduce(DataFrame.unionByName, parts).select("row_id", "target", "predicted")
 
 
-def _metrics(pred: DataFrame, keys: list[str]) -> DataFrame:
-    e = F.col("actual") - F.col("predicted")
-    return pred.groupBy(*keys).agg(
-        F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(F.abs(e)).alias("mae"),
-        (F.lit(1.0) - F.try_divide(F.avg(e * e), F.var_pop("actual"))).alias("r2"),
-        F.count(F.lit(1)).alias("n"))
-
-
 def out_of_fold(design: DataFrame, family: str, target: str, params: dict | None = None, clip: bool = True,
                 n_folds: int = N_FOLDS, parallelism: int = 8) -> DataFrame:
     """Out-of-fold predictions of one target: (row_id, fold, actual, predicted)."""
@@ -86,71 +74,92 @@ def cross_validation(design: DataFrame, family: str, targets=TARGETS, params: di
     """Pooled RMSE and MAE of clipped out-of-fold predictions per target."""
     parts = [out_of_fold(design, family, t, params, parallelism=parallelism).withColumn("target", F.lit(t))
              for t in targets]
-    pooled = _metrics(reduce(DataFrame.unionByName, parts), ["target"])
+    pooled = error_metrics(reduce(DataFrame.unionByName, parts), ["target"])
     return pooled.select("target", F.col("rmse").alias("cv_rmse"), F.col("mae").alias("cv_mae"), "n")
 
 
-def mean_fold_rmse(design: DataFrame, family: str, target: str, params: dict | None,
-                   parallelism: int = 8, n_folds: int = N_FOLDS) -> float:
-    """Mean of the unclipped RMSE on each of the first ``n_folds`` folds, held out in turn; 1 makes a
-    single inner validation split."""
-    oof = out_of_fold(design, family, target, params, clip=False, n_folds=n_folds, parallelism=parallelism)
-    per = oof.groupBy("fold").agg(F.sqrt(F.avg((F.col("actual") - F.col("predicted")) ** 2)).alias("r"))
-    return float(per.agg(F.avg("r")).first()[0])
+def mean_fold_errors(design: DataFrame, family: str, target: str, params: dict | None,
+                     metrics: dict[str, Metric] | None = None, parallelism: int = 8,
+                     n_folds: int = N_FOLDS) -> dict[str, float]:
+    """Each metric on the unclipped predictions of the first ``n_folds`` folds, held out in turn, averaged
+    over the folds; one fold makes a single inner validation split."""
+    metrics = metrics or {"rmse": rmse}
+    per = error_metrics(out_of_fold(design, family, target, params, False, n_folds, parallelism), ["fold"], metrics)
+    return per.agg(*[F.avg(name).alias(name) for name in metrics]).first().asDict()
 
 
-def grid_search(spark: SparkSession, design: DataFrame, family: str = "ridge", targets=TARGETS,
-                grid: list[float] = RIDGE_GRID, parallelism: int = 8) -> DataFrame:
-    """Mean per-fold RMSE of each ridge penalty; is_best marks the smallest (ties to smaller alpha)."""
+def metric_search(spark: SparkSession, design: DataFrame, metrics: dict[str, Metric] | None = None, targets=TARGETS,
+                  grid: list[float] = RIDGE_GRID, parallelism: int = 8) -> DataFrame:
+    """Mean error over the folds of each ridge penalty by each of the caller's metrics (smaller is better).
+
+    All metrics judge the same fits. ``is_best`` marks the smallest error per metric and target, ties to
+    the smaller penalty.
+    """
+    metrics = metrics or {"median_ae": median_ae, "rmse": rmse}
     jobs = [(t, a) for t in targets for a in grid]
-    scores = parallel([lambda t=t, a=a: (t, a, mean_fold_rmse(design, family, t, {"alpha": a}, 1))
-                       for t, a in jobs], parallelism)
-    df = spark.createDataFrame(scores, "target string, alpha double, mean_rmse double")
-    w = Window.partitionBy("target").orderBy("mean_rmse", "alpha")
+    errors = parallel([lambda t=t, a=a: mean_fold_errors(design, "ridge", t, {"alpha": a}, metrics, 1) for t, a in jobs],
+                      parallelism)
+    rows = [(name, t, a, e[name]) for (t, a), e in zip(jobs, errors) for name in metrics]
+    df = spark.createDataFrame(rows, "metric string, target string, alpha double, mean_error double")
+    w = Window.partitionBy("metric", "target").orderBy(F.asc_nulls_last("mean_error"), "alpha")
     return df.withColumn("is_best", F.row_number().over(w) == 1)
 
 
-# values tried for each parameter when a family is tuned by grid
-GRIDS: dict[str, dict[str, list]] = {
-    "ridge": {"alpha": RIDGE_GRID},
-    "poly": {"degree": [2, 3, 4]},
-    "tree": {"max_depth": [10, 20, 30], "min_leaf": [1, 2, 4]},
-    "forest": {"trees": [100, 200, 500], "max_depth": [10, 20, 30], "min_leaf": [1, 2, 4], "bootstrap": [True, False]},
-    "gbt_depthwise": {"trees": [100, 200, 500], "max_depth": [3, 5, 7, 9], "rate": [0.01, 0.05, 0.1, 0.2],
-                      "row_sample": [0.6, 0.8, 1.0], "feature_sample": [0.6, 0.8, 1.0], "min_gain": [0.0, 0.1, 0.5]},
-    "gbt_leafwise": {"trees": [50, 100, 200, 500], "rate": [0.01, 0.05, 0.1, 0.2], "leaves": [31, 62, 127, 255],
-                     "feature_sample": [0.6, 0.8, 1.0], "l2": [0.0, 0.1, 0.5, 1.0]},
-    "gbt_symmetric": {"trees": [100, 300, 500], "rate": [0.01, 0.1, 0.2], "max_depth": [4, 6, 8, 10],
-                      "l2": [1.0, 3.0, 5.0, 7.0], "borders": [32, 64, 128, 255]},
-    "kernel": {"C": [0.1, 1.0, 10.0, 100.0], "gamma": [None, 0.01, 0.1, 1.0], "epsilon": [0.01, 0.1, 0.5]},
-}
+def grid_search(spark: SparkSession, design: DataFrame, targets=TARGETS, grid: list[float] = RIDGE_GRID,
+                parallelism: int = 8) -> DataFrame:
+    """Mean per-fold RMSE of each ridge penalty; is_best marks the smallest (ties to smaller alpha)."""
+    found = metric_search(spark, design, {"rmse": rmse}, targets, grid, parallelism)
+    return found.select("target", "alpha", F.col("mean_error").alias("mean_rmse"), "is_best")
+
+
+# how far a grid reaches to both sides of a family's default, by parameter: factors for those that act by
+# their order of magnitude, steps for counts
+GRID_FACTORS = {"trees": (0.5, 1, 2), "rate": (0.5, 1, 2), "leaves": (0.5, 1, 2), "borders": (0.25, 1), "C": (0.1, 1, 10),
+                "epsilon": (0.2, 1, 5), "row_sample": (0.75, 1), "feature_sample": (0.75, 1), "min_leaf": (0.4, 1, 3)}
+GRID_STEPS = {"max_depth": (-3, 0, 4), "degree": (0, 1)}
+
+
+def default_grid(family: str) -> dict[str, list]:
+    """Values below and above each default of a family; the ridge penalty has a grid of its own."""
+    if family == "ridge":
+        return {"alpha": RIDGE_GRID}
+    defaults = fam.DEFAULTS[family]
+    scaled = {name: [type(defaults[name])(defaults[name] * f) for f in factors]
+              for name, factors in GRID_FACTORS.items() if name in defaults}
+    return scaled | {name: [defaults[name] + s for s in steps] for name, steps in GRID_STEPS.items() if name in defaults}
 
 
 def family_grid_search(spark: SparkSession, design: DataFrame, family: str, target: str,
-                       grid: dict[str, list] | None = None, parallelism: int = 8) -> DataFrame:
-    """Every combination of a family's grid (``GRIDS`` unless given), scored by mean per-fold RMSE."""
-    grid = grid or GRIDS[family]
+                       grid: dict[str, list] | None = None, parallelism: int = 8, metric: Metric = rmse) -> DataFrame:
+    """Every combination of a family's grid (``default_grid`` unless given), scored by its mean error per fold."""
+    grid = grid or default_grid(family)
     settings = [dict(zip(grid, values)) for values in itertools.product(*grid.values())]
-    scores = parallel([lambda p=p: mean_fold_rmse(design, family, target, p, 1) for p in settings], parallelism)
-    return _search_frame(spark, [(i, p, s) for i, (p, s) in enumerate(zip(settings, scores))])
-
-
-# parameter ranges searched per family: (kind, low, high); kinds: 'log' uniform in log
-# space, 'int' integer in [low, high], 'choice' one of the listed values
-SEARCH_SPACES: dict[str, dict[str, tuple]] = {
-    "ridge": {"alpha": ("log", 0.01, 100.0)},
-    "poly": {"degree": ("int", 2, 4)},
-    "tree": {"max_depth": ("int", 3, 30), "min_leaf": ("int", 1, 5)},
-    "forest": {"trees": ("int", 50, 500), "max_depth": ("int", 3, 30), "min_leaf": ("int", 1, 5),
-               "bootstrap": ("choice", True, False)},
-    "gbt_depthwise": {"trees": ("int", 50, 500), "max_depth": ("int", 3, 10), "rate": ("log", 0.01, 0.2),
-                      "row_sample": ("uniform", 0.6, 1.0)},
-    "gbt_leafwise": {"trees": ("int", 50, 500), "leaves": ("int", 31, 255), "rate": ("log", 0.01, 0.2)},
-    "gbt_symmetric": {"trees": ("int", 100, 500), "max_depth": ("int", 4, 10), "rate": ("log", 0.01, 0.2),
-                      "borders": ("int", 32, 255)},
-    "kernel": {"C": ("log", 0.1, 10.0), "epsilon": ("log", 0.01, 0.5), "kernel": ("choice", "rbf", "linear")},
-    "network": {"epochs": ("int", 100, 2000), "rate": ("log", 0.001, 0.1), "patience": ("int", 25, 500)},
-}
+    return _search_frame(spark, list(enumerate(settings)), _scores(design, family, target, settings, metric, parallelism))
+
+
+def _scores(design: DataFrame, family: str, target: str, settings: list[dict], metric: Metric, parallelism: int,
+            n_folds: int = N_FOLDS) -> list[float]:
+    return parallel([lambda p=p: mean_fold_errors(design, family, target, p, {"error": metric}, 1, n_folds)["error"]
+                     for p in settings], parallelism)
+
+
+def search_space(family: str) -> dict[str, tuple]:
+    """Range of each tuned parameter, spanning the family's grid: (kind, low, high).
+
+    Kinds: ``log`` is uniform in the logarithm, ``int`` a whole number in [low, high], ``uniform`` any
+    number between, ``choice`` one of the listed values.
+    """
+    if family == "network":
+        return {"epochs": ("int", 200, 2000), "rate": ("log", 0.0005, 0.05), "patience": ("int", 20, 400)}
+    space = {}
+    for name, values in default_grid(family).items():
+        whole = isinstance(values[0], int)
+        space[name] = ("int" if whole else "uniform" if name.endswith("_sample") else "log", min(values), max(values))
+    if family == "kernel":
+        space["kernel"] = ("choice", "rbf", "linear")
+    if family == "forest":
+        space["bootstrap"] = ("choice", True, False)
+    return space
 
 
 def _draw(space: dict[str, tuple], rng: np.random.Generator, centre: dict | None = None, radius: float = 1.0) -> dict:
@@ -177,41 +186,47 @@ def _draw(space: dict[str, tuple], rng: np.random.Generator, centre: dict | None
     return out
 
 
-def _search_frame(spark: SparkSession, rows) -> DataFrame:
-    df = spark.createDataFrame([(i, {k: str(v) for k, v in p.items()}, s) for i, p, s in rows],
+def _search_frame(spark: SparkSession, draws: list[tuple[int, dict]], scores: list[float]) -> DataFrame:
+    df = spark.createDataFrame([(i, {k: str(v) for k, v in p.items()}, s) for (i, p), s in zip(draws, scores)],
                                "draw int, params map<string,string>, mean_rmse double")
-    w = Window.orderBy("mean_rmse", "draw")
+    w = Window.orderBy(F.asc_nulls_last("mean_rmse"), "draw")
     return df.withColumn("is_best", F.row_number().over(w) == 1)
 
 
 def random_search(spark: SparkSession, design: DataFrame, family: str, target: str, draws: int = 25,
-                  seed: int = 42, parallelism: int = 8) -> DataFrame:
-    """``draws`` seeded parameter settings, each scored by mean per-fold RMSE."""
+                  seed: int = 42, parallelism: int = 8, metric: Metric = rmse) -> DataFrame:
+    """``draws`` seeded parameter settings, each scored by its mean error per fold (RMSE unless given)."""
     rng = np.random.default_rng(seed)
-    settings = [_draw(SEARCH_SPACES[family], rng) for _ in range(draws)]
-    scores = parallel([lambda p=p: mean_fold_rmse(design, family, target, p, 1) for p in settings], parallelism)
-    return _search_frame(spark, [(i, p, s) for i, (p, s) in enumerate(zip(settings, scores))])
+    settings = [_draw(search_space(family), rng) for _ in range(draws)]
+    return _search_frame(spark, list(enumerate(settings)), _scores(design, family, target, settings, metric, parallelism))
 
 
-def adaptive_search(spark: SparkSession, design: DataFrame, family: str, target: str, trials: int = 25,
-                    seed: int = 42, batch: int = 5, parallelism: int = 8, n_folds: int = N_FOLDS) -> DataFrame:
-    """Trials in batches: the first batch random, later ones drawn around the best settings so far
-    with a shrinking radius."""
+def guided_trials(design: DataFrame, family: str, target: str, trials: int = 25, seed: int = 42, batch: int = 5,
+                  parallelism: int = 8, n_folds: int = N_FOLDS, metric: Metric = rmse,
+                  fixed: dict | None = None) -> tuple[list[dict], list[float]]:
+    """Settings and their errors, in batches: the first random, later ones drawn around the best settings so
+    far with a shrinking radius. Parameters in ``fixed`` keep those values."""
     rng = np.random.default_rng(seed)
-    done: list[tuple[int, dict, float]] = []
+    space = {name: r for name, r in search_space(family).items() if name not in (fixed or {})}
+    done: list[dict] = []
+    scores: list[float] = []
     while len(done) < trials:
         n = min(batch, trials - len(done))
         if not done:
-            settings = [_draw(SEARCH_SPACES[family], rng) for _ in range(n)]
+            settings = [_draw(space, rng) for _ in range(n)]
         else:
-            ranked = sorted(done, key=lambda r: (r[2], r[0]))
+            ranked = sorted(range(len(done)), key=lambda i: (scores[i], i))
             radius = max(0.1, 1.0 - len(done) / trials)
-            settings = [_draw(SEARCH_SPACES[family], rng, ranked[i % min(3, len(ranked))][1], radius)
-                        for i in range(n)]
-        scores = parallel([lambda p=p: mean_fold_rmse(design, family, target, p, 1, n_folds)
-                           for p in settings], parallelism)
-        done += [(len(done) + i, p, s) for i, (p, s) in enumerate(zip(settings, scores))]
-    return _search_frame(spark, done)
+            settings = [_draw(space, rng, done[ranked[i % min(3, len(ranked))]], radius) for i in range(n)]
+        scores += _scores(design, family, target, [{**s, **(fixed or {})} for s in settings], metric, parallelism, n_folds)
+        done += settings
+    return done, scores
+
+
+def adaptive_search(spark: SparkSession, design: DataFrame, family: str, target: str, **options) -> DataFrame:
+    """``guided_trials`` as a table, the best one marked."""
+    settings, scores = guided_trials(design, family, target, **options)
+    return _search_frame(spark, list(enumerate(settings)), scores)
 
 
 RUN_SCHEMA = ("experiment string, target string, family string, cv_rmse double, cv_mae double, val_rmse double, "
@@ -220,21 +235,27 @@ RUN_SCHEMA = ("experiment string, target string, family string, cv_rmse double,
 
 def training_matrix(spark: SparkSession, design: DataFrame, experiment: str, store: str,
                     families=tuple(fam.FAMILIES), targets=TARGETS, params: dict[str, dict] | None = None,
-                    cross_validate: bool = True, parallelism: int = 8) -> DataFrame:
+                    cross_validate: bool = True, parallelism: int = 8, sizes: dict | None = None) -> DataFrame:
     """Fit every (target, family), validate on the holdout, save the model and record the run.
 
+    Trees and ensembles get the size that the training rows support. ``sizes`` keeps the parameters found, by
+    target and family; pass it on to a later experiment that is to differ in nothing else.
+
     Each run gets an id of its own. When it ends, its model (refitted on all training rows), its holdout
     rows and its row in ``store/runs`` are written, so runs that ended stay recorded if a later one fails,
     and a repeated experiment never replaces a model that an older row names. Returns the run rows.
     """
     params = params or {}
+    sizes = sizes if sizes is not None else {}
     train = design.where(~F.col("is_holdout"))
     hold = design.where(F.col("is_holdout"))
     nf = n_features(design)
     store = store.rstrip("/")
 
     def one(target, family):
-        p = params.get(family)
+        if (target, family) not in sizes:
+            sizes[target, family] = sized_params(family, train, target, params.get(family), nf)
+        p = {**params.get(family, {}), **sizes[target, family]}
         cv = (None, None)
         if cross_validate and family != "network":
             r = cross_validation(design, family, [target], p, parallelism=1).first()
@@ -248,7 +269,7 @@ def training_matrix(spark: SparkSession, design: DataFrame, experiment: str, sto
         # one folder per run: concurrent fits never share a write
         rows_path = f"{store}/predictions/experiment={experiment}/target={target}/family={family}/run={run}"
         pred.select("row_id", "actual", "predicted").write.parquet(rows_path)
-        m = _metrics(spark.read.parquet(rows_path), []).first()
+        m = error_metrics(spark.read.parquet(rows_path), []).first()
         row = (experiment, target, family, *cv, m["rmse"], m["mae"], m["r2"], path)
         (spark.createDataFrame([row], RUN_SCHEMA).withColumn("saved_at", F.current_timestamp())
          .coalesce(1).write.parquet(f"{store}/runs/run={run}"))

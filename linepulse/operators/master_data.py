@@ -23,10 +23,16 @@ DIMENSION_COLUMNS = ["box_width", "box_length", "box_depth", "leaflet_length", "
 
 
 def without_title_row(sheet: DataFrame) -> DataFrame:
-    """Drop the sheet's first row (its title), found by file position, not by content."""
-    marked = sheet.withColumn("__pos", F.monotonically_increasing_id())
-    first = marked.select(F.min("__pos")).scalar()
-    return marked.where(F.col("__pos") != first).drop("__pos")
+    """Drop the sheet's first row (its title): the first row of its first Parquet file by name.
+
+    A sheet that an export wrote as several files still has only one title.
+    """
+    marked = sheet.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("__place"))
+    first = marked.agg(F.min("__place").alias("place")).first()["place"]
+    if first is None:
+        return sheet
+    return marked.where((F.col("__place.file_path") != first["file_path"])
+                        | (F.col("__place.row_index") != first["row_index"])).drop("__place")
 
 
 def _number(text, pattern: str, group: int):

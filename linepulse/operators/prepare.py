@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linepulse.functions.columns import clip, has_text, ms_to_hours
+from linepulse.operators.joins import bounded_broadcast
+from linepulse.session import cut_lineage
 
 RATIO_TARGETS = ["avail", "perf", "qual", "oee"]
 HOUR_TARGETS = ["apt_h", "pbt_h"]
@@ -53,12 +55,22 @@ def training_set(predecessors: DataFrame, usable_orders: DataFrame, quantities:
 
 
 def value_codes(rows: DataFrame, columns: list[str] = ENCODED_COLUMNS, missing: str = MISSING) -> DataFrame:
-    """(column_name, value, code): 0-based rank of each value among the column's sorted distinct values."""
+    """(column_name, value, code): 0-based rank of each value among the column's sorted distinct values.
+
+    The values are cut into ranges, each put in order on its own; the counts of the ranges before give where
+    its ranks start. So a column with very many values spans many tasks.
+    """
     parts = [rows.select(F.lit(c).alias("column_name"), F.coalesce(F.col(c), F.lit(missing)).alias("value"))
              .distinct() for c in columns]
-    values = reduce(DataFrame.unionByName, parts)
-    w = Window.partitionBy("column_name").orderBy("value")
-    return values.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    # the borders of the ranges come from a sample, so the cut is made once and kept
+    values = cut_lineage(reduce(DataFrame.unionByName, parts).repartitionByRange("column_name", "value")
+                         .withColumn("__range", F.spark_partition_id()))
+    before = Window.partitionBy("column_name").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (values.groupBy("column_name", "__range").agg(F.count(F.lit(1)).alias("__held"))
+              .select("column_name", "__range", F.coalesce(F.sum("__held").over(before), F.lit(0)).alias("__start")))
+    inside = Window.partitionBy("column_name", "__range").orderBy("value")
+    return (values.join(bounded_broadcast(starts), ["column_name", "__range"])
+            .select("column_name", "value", (F.col("__start") + F.row_number().over(inside) - 1).cast("int").alias("code")))
 
 
 def encode(rows: DataFrame, codes: DataFrame, columns: list[str], missing: str = MISSING,

@@ -33,7 +33,8 @@ class FeatureJobs(OrderJobs):
 
     @cached_property
     def history(self) -> DataFrame:
-        return co.changeover_history(self.predecessors, self.usable, self.stop_hours)
+        # percentiles count it and then rank it, and most jobs need several features of it: compute it once
+        return cut_lineage(co.changeover_history(self.predecessors, self.usable, self.stop_hours))
 
     @cached_property
     def percentiles(self) -> DataFrame:

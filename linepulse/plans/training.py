@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from linepulse.models import design as dsg
 from linepulse.models import explain
 from linepulse.models import families as fam
 from linepulse.models import training as tr
+from linepulse.models.evaluation import Metric
+from linepulse.models.parallel import parallel
 from linepulse.operators import prepare
 from linepulse.operators import scheduling as sch
 from linepulse.plans.scheduling import PlanJobs
@@ -81,6 +83,11 @@ def grid_search(spark: SparkSession, root: str) -> DataFrame:
     return tr.grid_search(spark, ModelJobs(spark, root).design)
 
 
+def custom_metric_search(spark: SparkSession, root: str, metrics: dict[str, Metric] | None = None) -> DataFrame:
+    """Ridge penalties judged by the caller's error functions (median absolute error and RMSE unless given)."""
+    return tr.metric_search(spark, ModelJobs(spark, root).design, metrics)
+
+
 def random_search(spark: SparkSession, root: str) -> DataFrame:
     return tr.random_search(spark, ModelJobs(spark, root).design, "tree", "oee")
 
@@ -144,32 +151,39 @@ def contribution_against_value(spark: SparkSession, root: str, features=("order_
     return explain.contribution_against_value(_explained(jobs), rows, list(features))
 
 
-# settings of the experiment sweep, each varying one thing from the base experiment
-# (holdout 10 %, z-scored inputs, library defaults): the holdout ratio, no scaling, a tuned ridge penalty
 SWEEP_RATIOS = (0.30, 0.25, 0.20, 0.15, 0.10, 0.05)
-SWEEP_FAMILIES = ("linear", "ridge", "tree")
+SWEEP_TRIALS = 4
 
 
-def experiment_sweep(spark: SparkSession, root: str, families=SWEEP_FAMILIES, cross_validate: bool = False) -> DataFrame:
-    """Training-matrix runs for each setting, one setting varied at a time, as one runs table."""
+def experiment_sweep(spark: SparkSession, root: str, families=tuple(fam.FAMILIES), targets=("oee", "pbt_h"),
+                     cross_validate: bool = False) -> DataFrame:
+    """Training-matrix runs of every family for each setting, as one runs table.
+
+    One setting is varied at a time from the base experiment (holdout 10 %, z-scored inputs, product codes as
+    numbers, default parameters): the holdout ratio, no scaling, products as indicators, and tuned parameters.
+    The size of trees and ensembles is found in the base experiment and kept in all others.
+    """
     jobs = ModelJobs(spark, root)
-    store = fresh_dir(spark, "sweep-store")
-    identity = {c: (0.0, 1.0) for c in prepare.NUMERIC_FEATURES}
-    settings = [(f"holdout_{int(r * 100):02d}", r, jobs.stats, None) for r in SWEEP_RATIOS]
-    settings.append(("unscaled", prepare.HOLDOUT_RATIO, identity, None))
-    settings.append(("tuned", prepare.HOLDOUT_RATIO, jobs.stats, "tuned"))
-    runs = []
-    for name, ratio, stats, tuning in settings:
+    store, sizes = fresh_dir(spark, "sweep-store"), {}
+
+    def design(ratio: float = prepare.HOLDOUT_RATIO, stats=None) -> DataFrame:
         split = prepare.holdout_split(jobs.training, ratio=ratio)
-        design, _ = dsg.design_table(jobs.encoded, split, prepare.fold_assignment(split), stats, jobs.lines)
-        design = cut_lineage(design)
-        params = {}
-        if tuning:
-            best = tr.grid_search(spark, design, targets=["oee"]).where(F.col("is_best")).first()
-            params = {"ridge": {"alpha": best["alpha"]}}
-        runs.append(tr.training_matrix(spark, design, name, store, families=families, params=params,
-                                       cross_validate=cross_validate))
-    out = runs[0]
-    for r in runs[1:]:
-        out = out.unionByName(r)
-    return out
+        rows, _ = dsg.design_table(jobs.encoded, split, prepare.fold_assignment(split), stats or jobs.stats, jobs.lines)
+        return cut_lineage(rows)
+
+    def run(name: str, rows: DataFrame, params: dict | None = None) -> DataFrame:
+        return tr.training_matrix(spark, rows, name, store, families, targets, params, cross_validate, sizes=sizes)
+
+    def tuned(family: str) -> dict:
+        if family == "linear":
+            return {}
+        settings, errors = tr.guided_trials(jobs.design, family, targets[0], trials=SWEEP_TRIALS, n_folds=1,
+                                            fixed=sizes[targets[0], family])
+        return settings[min(range(len(errors)), key=errors.__getitem__)]
+
+    runs = [run("base", jobs.design)]
+    runs += [run(f"holdout_{round(r * 100):02d}", design(r)) for r in SWEEP_RATIOS if r != prepare.HOLDOUT_RATIO]
+    runs.append(run("unscaled", design(stats={c: (0.0, 1.0) for c in prepare.NUMERIC_FEATURES})))
+    runs.append(run("product_indicators", cut_lineage(dsg.with_code_indicators(jobs.design, jobs.design_and_names[1]))))
+    runs.append(run("tuned", jobs.design, dict(zip(families, parallel([lambda f=f: tuned(f) for f in families], 4)))))
+    return reduce(DataFrame.unionByName, runs)

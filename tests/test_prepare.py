@@ -31,6 +31,13 @@ def test_encoding_example(spark):
     assert got == {"A": 0, "B": 1, "Missing": 2}
 
 
+def test_codes_are_ranks_over_many_ranges(spark):
+    words = sorted({f"{(i * 7919) % 10007:x}" for i in range(3000)})
+    df = spark.createDataFrame([(w, "k") for w in words] * 2, "a string, b string").repartition(7)
+    got = {(r["column_name"], r["value"]): r["code"] for r in prepare.value_codes(df, ["a", "b"]).collect()}
+    assert got == {**{("a", w): i for i, w in enumerate(words)}, ("b", "k"): 0}
+
+
 def test_split_hash_and_scaling_examples(spark):
     df = spark.createDataFrame([("A",)], "r string")
     from pyspark.sql import functions as F
