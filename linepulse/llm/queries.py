@@ -1,7 +1,7 @@
 """Jobs that apply the corpus operators to the whole tables of a folder, and digest their results.
 
-Each takes a session and the folder that holds ``documents``, ``labels`` and ``embeddings`` as
-Parquet, and returns one row per document, piece or neighbour.
+Each takes a session and the folder that holds ``documents``, ``labels``, ``benchmark`` and ``embeddings``
+as Parquet, and returns one row per document, piece, neighbour or component.
 """
 
 from __future__ import annotations
@@ -13,11 +13,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linepulse.llm import inner_product, jaccard, mixing, packing, quality, repeats, secret_scan, sharding, toxicity, vantage
+from linepulse.llm import (inner_product, jaccard, lexical_search, mixing, packing, piece_counts, quality, repeats,
+                           secret_scan, sharding, toxicity, vantage, whitening)
 from linepulse.llm.labelled import labelled_sample
 
 FIT_ROWS = 10_000
 SHARDS = 40
+TOKEN_LIMIT = 4096
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -122,3 +124,21 @@ def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     digest = ("n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
               F.sha2("kept", 256).alias("kept_sha256"))
     return repeats.remove_repeats(_table(spark, folder, "documents"), fragments=2 * _slices(spark), columns=digest)
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates of every vector along the four main directions, each with variance 1."""
+    return whitening.whiten(_table(spark, folder, "embeddings"), 4)
+
+
+def count_document_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 4,096. The folder of tokenizer files
+    comes from TOKENIZER_DIR unless given."""
+    model = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counted = piece_counts.count_tokens(_table(spark, folder, "documents"), model)
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def search_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best by their words."""
+    return lexical_search.search_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), 10)
