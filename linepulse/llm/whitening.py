@@ -8,10 +8,12 @@ share are found by solving the problem again inside their own small space.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,17 +57,27 @@ def refined_eigenvectors(matrix: np.ndarray, steps: int = 8) -> tuple[np.ndarray
     return values[order] * size, vectors * signs
 
 
-def _summed(vectors: DataFrame, of_block: Callable[[np.ndarray], np.ndarray], whole: bool = False) -> np.ndarray:
-    """Sum of ``of_block(block of vectors)`` over all rows; blocks are added up on the executors."""
+def _summed(vectors: DataFrame, of_block: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Sum of ``of_block(block of vectors)`` over all rows.
+
+    Each task adds up its blocks; about as many tasks as the square root of theirs add up the results, so few
+    reach the Spark driver.
+    """
+    groups = math.isqrt(vectors.rdd.getNumPartitions()) + 1
+
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = sum(of_block(np.stack(batch["x"].to_numpy())) for batch in batches if len(batch))
         if isinstance(total, np.ndarray):
-            yield pd.DataFrame({"at": np.arange(total.size), "part": total.ravel()})
+            yield pd.DataFrame({"group": [TaskContext.get().partitionId() % groups], "total": [total.tobytes()],
+                                "whole": [total.dtype == np.int64]})
+
+    def merged(parts: pd.DataFrame) -> pd.DataFrame:
+        kind = np.int64 if parts["whole"].all() else float
+        return parts.head(1).assign(total=[sum(np.frombuffer(p, kind) for p in parts["total"]).tobytes()])
 
-    kind = "long" if whole else "double"
-    rows = (vectors.select("x").mapInPandas(partial, f"at int, part {kind}").groupBy("at").agg(F.sum("part").alias("part"))
-            .orderBy("at").collect())
-    return np.array([r["part"] for r in rows], np.int64 if whole else float)
+    schema = "group int, total binary, whole boolean"
+    found = vectors.select("x").mapInPandas(partial, schema).groupBy("group").applyInPandas(merged, schema).collect()
+    return sum(np.frombuffer(r["total"], np.int64 if r["whole"] else float) for r in sorted(found))
 
 
 def whiten(rows: DataFrame, components: int, scale: float = 256.0, vec_id: str = "vec_id",
@@ -89,7 +101,7 @@ def whiten(rows: DataFrame, components: int, scale: float = 256.0, vec_id: str =
               "identity_error double")
     if n < 2:
         return rows.sparkSession.createDataFrame([], schema)
-    sums = _summed(fit, lambda x: x.sum(axis=0), whole=True)
+    sums = _summed(fit, lambda x: x.sum(axis=0))
     mean = sums / n
     covariance = _summed(fit, lambda x: (x - mean).T @ (x - mean)).reshape(len(mean), -1) / n
     values, vectors = refined_eigenvectors((covariance + covariance.T) / 2)
