@@ -26,7 +26,7 @@ from linepulse.session import fresh_dir
 TERM_BYTES = bytes(b if b > 127 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 32
                    for b in range(256))
 ITEM_TERMS = 200_000  # pairs of item and term searched in one pass
-SCORES = 4_000_000  # scores a task holds at once
+HELD = 2_000_000  # scores and their parts that a task holds at once
 
 
 def terms(text: str | None) -> list[bytes]:
@@ -114,22 +114,25 @@ def _search(documents: DataFrame, block: list[tuple], k: int, doc_id: str, text:
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         weights, asking, starts = index.value
         for batch in batches:
-            step = max(1, SCORES // many)
-            for low in range(0, len(batch), step):
-                part = batch.iloc[low:low + step]
-                lengths = np.array([len(b) // 8 for b in part["bag"]])
-                term, tf = np.frombuffer(b"".join(part["bag"]), "<i4").reshape(-1, 2).T.astype(np.int64)
-                row = np.repeat(np.arange(len(part)), lengths)
-                value = weights[term] * (10**9 * tf // (1000 * tf + 8 * part["m"].to_numpy()[row]))
-                times = starts[term + 1] - starts[term]
+            lengths = np.array([len(b) // 8 for b in batch["bag"]], np.int64)
+            terms_of, tf = np.frombuffer(b"".join(batch["bag"]), "<i4").reshape(-1, 2).T.astype(np.int64)
+            rows = np.repeat(np.arange(len(batch)), lengths)
+            values = weights[terms_of] * (10**9 * tf // (1000 * tf + 8 * batch["m"].to_numpy()[rows]))
+            asked = starts[terms_of + 1] - starts[terms_of]
+            work = np.cumsum(np.bincount(rows, asked, len(batch)) + many) // HELD
+            cuts = np.flatnonzero(np.diff(work, prepend=-1, append=np.inf))
+            for low, high in zip(cuts, cuts[1:]):
+                part = slice(*np.searchsorted(rows, [low, high]))
+                times, first = asked[part], starts[terms_of[part]]
                 # every (term of a class, item that asks for it); sums stay below 2^53, so doubles are exact
-                entry = np.repeat(np.arange(len(term)), times)
-                item = asking[np.arange(len(entry)) - np.repeat(np.cumsum(times) - times, times) + starts[term][entry]]
-                scores = np.bincount(row[entry] * many + item, value[entry], len(part) * many).reshape(-1, many)
-                least = np.partition(scores, -k, axis=0)[-k] if len(part) > k else np.zeros(many)
+                entry = np.repeat(np.arange(len(times)), times)
+                item = asking[np.arange(len(entry)) - np.repeat(np.cumsum(times) - times - first, times)]
+                scores = np.bincount((rows[part][entry] - low) * many + item, values[part][entry],
+                                     (high - low) * many).reshape(-1, many)
+                least = np.partition(scores, -k, axis=0)[-k] if high - low > k else np.zeros(many)
                 at, item = np.nonzero((scores > 0) & (scores >= least))
                 yield pd.DataFrame({"item": item, "score": scores[at, item].astype(np.int64),
-                                    "members": part["members"].to_numpy()[at]})
+                                    "members": batch["members"].to_numpy()[low + at]})
 
     # classes by their first member: at most k of them can hold one of an item's best k documents
     best = Window.partitionBy("item").orderBy(F.desc("score"), F.col("members")[0])

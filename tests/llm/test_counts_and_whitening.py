@@ -62,8 +62,8 @@ def plain_search(documents, items, k):
     return sorted(out)
 
 
-@pytest.mark.parametrize("block,scores", [(200_000, 4_000_000), (10, 40)])
-def test_lexical_search_equals_scoring_every_document(spark, documents, monkeypatch, block, scores):
+@pytest.mark.parametrize("block", [200_000, 10])
+def test_lexical_search_equals_scoring_every_document(spark, documents, monkeypatch, block):
     monkeypatch.setattr(lexical_search, "ITEM_TERMS", block)
     rows = [(r["doc_id"], r["text"]) for r in documents.collect()]
     texts = {i: t for i, t in rows if t}
@@ -92,7 +92,7 @@ def test_whitening_equals_a_plain_fit(spark):
     data = rng.normal(size=(300, 6)) @ np.diag([3, 2, 1, 0.5, 0.1, 0.01])
     rows = [(i, [float(v) for v in x], "extra") for i, x in enumerate(data)]
     rows += [(1000 + i, rows[0][1], "extra") for i in range(200)]  # copies don't pull the fit
-    rows += [(2001, None, ""), (2002, [1.0, None, 0, 0, 0, 0], ""), (2003, [float("nan")] * 6, ""), (None, rows[1][1], "")]
+    rows += [(2001, None, ""), (2002, [1.0, None, 0.0], ""), (2003, [float("nan")] * 6, ""), (None, rows[1][1], "")]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, n string").repartition(3)
     x = np.floor(256 * data).astype(int)
     n, sums = len(np.unique(x, axis=0)), np.unique(x, axis=0).sum(0)
