@@ -117,8 +117,9 @@ def novel_spans(text: str, found: list[Span], reach: int = 48, around: int = 256
     """Hard-to-compress strings that start within ``reach`` characters after a sensitive word, outside ``found``.
 
     A string is taken to its end, over all lines of a wrapped value. What directly follows a find is in reach too.
+    A wrapped value is judged once as a whole; if it isn't novel, its lines are judged one by one.
     """
-    spans, done = [], 0
+    spans, done, judged = [], 0, 0
     low = text.lower()
     if not any(hint in low for hint in HINTS):
         return spans
@@ -139,7 +140,7 @@ def novel_spans(text: str, found: list[Span], reach: int = 48, around: int = 256
         limit = PREAMBLE.match(text, word.end()).end() + reach
         while near := CANDIDATE.search(text, done, min(len(text), limit + 16)):
             start, end = CANDIDATE.match(text, near.start()).span()
-            lines = wrapped_lines(text, start, end)
+            lines = wrapped_lines(text, start, end) if start >= judged else [(start, end)]
             while True:
                 last = lines[-1][1]
                 free = [line for line in lines if not is_covered(*line)]
@@ -147,7 +148,7 @@ def novel_spans(text: str, found: list[Span], reach: int = 48, around: int = 256
                                                 text[max(0, start - around):start] + text[last:last + around], least)
                 if novel or not free or len(lines) == 1:
                     break
-                lines = lines[:1]
+                judged, lines = last, lines[:1]
             done = last
             if novel:
                 for a, b in free:

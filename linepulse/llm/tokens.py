@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
-# a run of these after a letter is always a token of its own in the word-wise vocabularies used here
+# a run of these after an ASCII letter is always a token of its own in the word-wise vocabularies used here; other
+# letters can become a letter and a mark first, and the mark then joins what follows
 TAIL = ".,;:!?*$%&#|"
 
 
@@ -25,7 +26,7 @@ class ChunkIds(dict):
 
     def __missing__(self, chunk: str) -> bytes:
         stem = chunk.rstrip(TAIL)
-        if stem and stem != chunk and stem[-1].isalpha():
+        if stem != chunk and stem[-1:].isascii() and stem[-1:].isalpha():
             ids = self[stem] + self[chunk[len(stem):]]
         else:
             ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
