@@ -70,13 +70,14 @@ def changeover_history(predecessors: DataFrame, usable_orders: DataFrame, stop_h
     return out.withColumns({f"{s}_c": clip(F.col(f"{s}_h"), hi=cap_hours) for s in STOP_CATEGORIES})
 
 
-def changeover_percentiles(history: DataFrame, percentiles=PERCENTILES) -> DataFrame:
-    """Exact low percentiles of the capped stop hours per product pair."""
-    long = history.select(*PAIR, *[F.col(f"{s}_c").alias(s) for s in STOP_CATEGORIES]).unpivot(
-        PAIR, list(STOP_CATEGORIES), "stop", "hours")
-    q = exact_percentiles(long, [*PAIR, "stop"], "hours", list(percentiles), RANGE_HOURS)
-    wide = q.groupBy(*PAIR).agg(*[F.max(F.when(F.col("stop") == s, F.col("q"))).alias(s) for s in STOP_CATEGORIES])
-    return wide.select(*PAIR, *[F.col(s)[i].alias(f"p{int(round(p * 100))}_{s}")
+def changeover_percentiles(history: DataFrame, percentiles=PERCENTILES, by: tuple[str, ...] = ()) -> DataFrame:
+    """Exact low percentiles of the capped stop hours per product pair (and value of the ``by`` columns)."""
+    keys = [*by, *PAIR]
+    long = history.select(*keys, *[F.col(f"{s}_c").alias(s) for s in STOP_CATEGORIES]).unpivot(
+        keys, list(STOP_CATEGORIES), "stop", "hours")
+    q = exact_percentiles(long, [*keys, "stop"], "hours", list(percentiles), RANGE_HOURS)
+    wide = q.groupBy(*keys).agg(*[F.max(F.when(F.col("stop") == s, F.col("q"))).alias(s) for s in STOP_CATEGORIES])
+    return wide.select(*keys, *[F.col(s)[i].alias(f"p{int(round(p * 100))}_{s}")
                                 for s in STOP_CATEGORIES for i, p in enumerate(percentiles)])
 
 
@@ -84,8 +85,8 @@ def changeover_minimum(history: DataFrame) -> DataFrame:
     return history.groupBy(*PAIR).agg(*[F.min(f"{s}_c").alias(f"min_{s}") for s in STOP_CATEGORIES])
 
 
-def historic_stop_times(history: DataFrame) -> DataFrame:
-    return history.groupBy("product_code").agg(*[F.avg(f"{s}_h").alias(f"avg_{s}") for s in STOP_CATEGORIES])
+def historic_stop_times(history: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    return history.groupBy(*by, "product_code").agg(*[F.avg(f"{s}_h").alias(f"avg_{s}") for s in STOP_CATEGORIES])
 
 
 def changeover_percentiles_approx(history: DataFrame, percentiles=(0.1, 0.25), accuracy: int = 10_000) -> DataFrame:

@@ -54,23 +54,26 @@ def training_set(predecessors: DataFrame, usable_orders: DataFrame, quantities:
     return out.select(*TRAINING_COLUMNS)
 
 
-def value_codes(rows: DataFrame, columns: list[str] = ENCODED_COLUMNS, missing: str = MISSING) -> DataFrame:
+def value_codes(rows: DataFrame, columns: list[str] = ENCODED_COLUMNS, missing: str = MISSING,
+                by: tuple[str, ...] = ()) -> DataFrame:
     """(column_name, value, code): 0-based rank of each value among the column's sorted distinct values.
 
-    The values are cut into ranges, each put in order on its own; the counts of the ranges before give where
-    its ranks start. So a column with very many values spans many tasks.
+    With ``by``, ranks count within each value of those columns, which come first in the result. The values
+    are cut into ranges, each put in order on its own; the counts of the ranges before give where its ranks
+    start. So a column with very many values spans many tasks.
     """
-    parts = [rows.select(F.lit(c).alias("column_name"), F.coalesce(F.col(c), F.lit(missing)).alias("value"))
+    parts = [rows.select(*by, F.lit(c).alias("column_name"), F.coalesce(F.col(c), F.lit(missing)).alias("value"))
              .distinct() for c in columns]
+    group = [*by, "column_name"]
     # the borders of the ranges come from a sample, so the cut is made once and kept
-    values = cut_lineage(reduce(DataFrame.unionByName, parts).repartitionByRange("column_name", "value")
+    values = cut_lineage(reduce(DataFrame.unionByName, parts).repartitionByRange(*group, "value")
                          .withColumn("__range", F.spark_partition_id()))
-    before = Window.partitionBy("column_name").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (values.groupBy("column_name", "__range").agg(F.count(F.lit(1)).alias("__held"))
-              .select("column_name", "__range", F.coalesce(F.sum("__held").over(before), F.lit(0)).alias("__start")))
-    inside = Window.partitionBy("column_name", "__range").orderBy("value")
-    return (values.join(bounded_broadcast(starts), ["column_name", "__range"])
-            .select("column_name", "value", (F.col("__start") + F.row_number().over(inside) - 1).cast("int").alias("code")))
+    before = Window.partitionBy(*group).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (values.groupBy(*group, "__range").agg(F.count(F.lit(1)).alias("__held"))
+              .select(*group, "__range", F.coalesce(F.sum("__held").over(before), F.lit(0)).alias("__start")))
+    inside = Window.partitionBy(*group, "__range").orderBy("value")
+    return (values.join(bounded_broadcast(starts), [*group, "__range"])
+            .select(*group, "value", (F.col("__start") + F.row_number().over(inside) - 1).cast("int").alias("code")))
 
 
 def encode(rows: DataFrame, codes: DataFrame, columns: list[str], missing: str = MISSING,

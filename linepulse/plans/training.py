@@ -7,6 +7,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linepulse.models import backtest
 from linepulse.models import design as dsg
 from linepulse.models import explain
 from linepulse.models import families as fam
@@ -88,6 +89,12 @@ def custom_metric_search(spark: SparkSession, root: str, metrics: dict[str, Metr
     return tr.metric_search(spark, ModelJobs(spark, root).design, metrics)
 
 
+def monthly_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Error of predicting each month's orders from the months before, per target."""
+    jobs = ModelJobs(spark, root)
+    return backtest.monthly_backtest(jobs.training, jobs.history, jobs.predecessors)
+
+
 def random_search(spark: SparkSession, root: str) -> DataFrame:
     return tr.random_search(spark, ModelJobs(spark, root).design, "tree", "oee")
 
