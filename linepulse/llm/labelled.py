@@ -11,10 +11,12 @@ def labelled_sample(rows: DataFrame, labels: DataFrame, label: str, usable: Colu
     """(``text``, ``label`` as 0 or 1) of at most ``limit`` labelled keys, picked by a hash of the key.
 
     Null labels and keys are left out, and so are labels where ``usable`` (over the columns of
-    ``labels``) doesn't hold. ``limit`` also bounds what is broadcast.
+    ``labels``) doesn't hold. A key that several rows have gives its least text only, so ``limit``
+    bounds the rows of the sample as well as what is broadcast.
     """
     picked = (labels.where(usable & F.col(label).isNotNull() & F.col(key).isNotNull())
               .groupBy(F.col(key).alias("__key")).agg(F.max(F.col(label).cast("int")).alias("label"))
               .orderBy(F.xxhash64("__key"), "__key").limit(limit))
     return (rows.select(F.col(key).alias("__key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-            .join(F.broadcast(picked), "__key").select("text", "label"))
+            .join(F.broadcast(picked), "__key").groupBy("__key", "label").agg(F.min("text").alias("text"))
+            .select("text", "label"))
