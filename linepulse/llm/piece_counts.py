@@ -54,6 +54,8 @@ def _processor(model_file: str):
 
 def piece_counts(parts: list[str], model_file: str) -> list[int]:
     """Number of pieces of each pre-token, within its text."""
+    if not parts:
+        return []
     # the tokenizer puts a space before each text; after it, a line end keeps the part by itself
     return [len(ids) - 2 for ids in _processor(model_file).encode(["\n" + p for p in parts], num_threads=1)]
 
@@ -85,17 +87,21 @@ def count_tokens(rows: DataFrame, model_file: str, doc_id: str = "doc_id", text:
         known = common.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            out = []
+            out, long = [], []
             for one, words in zip(batch["doc_id"], batch["text"]):
                 found = pre_tokens(words)
                 counts = [known.get(part, -1) for part in found]
                 rare = Counter(part for part, n in zip(found, counts) if n < 0)
                 total = sum(counts) + rare.total()  # without the -1 of each rare one
-                long = [part for part in rare if len(part) > LONGEST]
-                total += sum(n * rare.pop(part) for part, n in zip(long, piece_counts(long, model_file)))
+                long += [(len(out), part, rare.pop(part)) for part in list(rare) if len(part) > LONGEST]
                 out.append((row, one, len(words.encode()), total, list(rare), list(rare.values())))
                 row += 1
-            yield pd.DataFrame(out, columns=["row", "doc_id", "n_bytes", "counted", "parts", "times"])
+            done = pd.DataFrame(out, columns=["row", "doc_id", "n_bytes", "counted", "parts", "times"])
+            # one call for the batch, as each call starts threads of its own
+            totals = done["counted"].tolist()
+            for (at, _, times), n in zip(long, piece_counts([part for _, part, _ in long], model_file)):
+                totals[at] += n * times
+            yield done.assign(counted=totals)
 
     # ids travel as text, as pandas would turn whole numbers with nulls among them into floats
     path = fresh_dir(spark, "token-counts")
