@@ -87,3 +87,18 @@ def test_insults_of_another_language_are_learned_by_their_stems(spark):
     model = toxicity.fit_toxicity(spark.createDataFrame(rows[:400], "text string, label int"))
     scores = model.scores([t for t, _ in rows[400:]])
     assert ((scores >= 0.7) == np.array([label for _, label in rows[400:]], bool)).mean() > 0.98
+
+
+def test_every_labelled_document_counts(spark, monkeypatch):
+    """Only 3 of 400 documents are poor, and blocks are small: each block still has pairs, and the sums are whole."""
+    monkeypatch.setattr(quality, "BLOCK_ROWS", 50)
+    rng = random.Random(5)
+    texts = [(i, made_up(rng, i < 3, False), int(i >= 3)) for i in range(400)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, label int").withColumn("traits", quality.traits("text")).drop("text")
+    blocks = [tuple(np.frombuffer(side).reshape(-1, len(quality.text_traits(""))) for side in b)
+              for b in quality._blocks(rows, 397, 3).collect()]
+    assert len(blocks) == 8 and all(len(poor) for _, poor in blocks)
+    packed = sorted(map(tuple, np.concatenate([good for good, _ in blocks]).tolist()))
+    assert packed == sorted(tuple(quality.text_traits(t)) for _, t, label in texts if label)
+    model = quality.fit_traits(rows)
+    assert (model.scores([t for _, t, _ in texts]) >= 0.7).astype(int).tolist() == [label for *_, label in texts]
