@@ -7,6 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from compare import data_dir
+from linepulse.models import estimators
 from linepulse.models import evaluation as ev
 from linepulse.models import families as fam
 from linepulse.models import sizing
@@ -105,6 +106,23 @@ def test_custom_families_do_not_depend_on_partitions(spark, family, params):
     assert np.allclose(predicted(2), predicted(16), atol=1e-6)
 
 
+def test_a_network_learns_from_several_blocks_in_few_jobs(spark, monkeypatch):
+    monkeypatch.setattr(estimators, "SHARD_ROWS", 100, raising=False)
+    df, _, y = _design(spark)
+
+    def predicted(parts):
+        spark.sparkContext.setJobGroup(f"blocks-{parts}", "network")
+        model = fam.fit("network", df.repartition(parts), "y", {"epochs": 600, "rate": 0.01}, 3)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(f"blocks-{parts}")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert len(jobs) < 100
+        return {r["row_id"]: r["prediction"] for r in model.transform(df).collect()}
+
+    two, many = predicted(2), predicted(16)
+    assert two == pytest.approx(many, abs=1e-2)
+    assert np.mean([(two[f"r{i}"] - y[i]) ** 2 for i in range(len(y))]) < 0.1 * np.var(y)
+
+
 def test_smallest_size_within_a_standard_error_wins():
     e = np.array([[4.0, 5.0, 6.0, 5.0], [1.0, 1.1, 0.9, 1.0], [1.0, 1.0, 0.9, 1.05]])  # squared errors of 3 sizes
     sums = np.concatenate([e.sum(1), (e @ e.T).ravel(), [4.0]])
