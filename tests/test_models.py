@@ -180,6 +180,19 @@ def test_best_model_lookup_breaks_ties_by_family_then_experiment(spark):
     assert got == {"oee": "p3", "qual": "p5"}
 
 
+def test_models_are_fitted_for_the_targets_asked_for_only(spark, monkeypatch):
+    df, _, _ = _design(spark)
+    jobs, fitted, whole = ModelJobs(spark, ""), [], tr.training_matrix
+    jobs.design_and_names = df, ["a", "b", "c"]
+
+    def one_family(spark, design, experiment, store, families, targets, **options):
+        fitted.extend(targets)
+        return whole(spark, design, experiment, store, ["linear"], targets, **options)
+
+    monkeypatch.setattr(tr, "training_matrix", one_family)
+    assert set(jobs.best_models(["y"])) == {"y"} == set(fitted)
+
+
 def test_grid_of_a_family_is_tried_in_full(spark):
     df, _, _ = _design(spark)
     got = tr.family_grid_search(spark, df, "tree", "y", {"max_depth": [1, 5], "min_leaf": [2]}).collect()
