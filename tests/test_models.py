@@ -123,6 +123,15 @@ def test_a_network_learns_from_several_blocks_in_few_jobs(spark, monkeypatch):
     assert np.mean([(two[f"r{i}"] - y[i]) ** 2 for i in range(len(y))]) < 0.1 * np.var(y)
 
 
+def test_a_network_needs_few_epochs_for_large_tables(spark, monkeypatch):
+    monkeypatch.setattr(estimators, "SHARD_ROWS", 200)
+    monkeypatch.setattr(estimators, "CHUNK_ROWS", 10)
+    df, _, y = _design(spark)
+    model = fam.fit("network", df, "y", {"epochs": 60}, 3)
+    got = {r["row_id"]: r["prediction"] for r in model.transform(df).collect()}
+    assert np.mean([(got[f"r{i}"] - y[i]) ** 2 for i in range(len(y))]) < 0.1 * np.var(y)
+
+
 def test_smallest_size_within_a_standard_error_wins():
     e = np.array([[4.0, 5.0, 6.0, 5.0], [1.0, 1.1, 0.9, 1.0], [1.0, 1.0, 0.9, 1.05]])  # squared errors of 3 sizes
     sums = np.concatenate([e.sum(1), (e @ e.T).ravel(), [4.0]])
