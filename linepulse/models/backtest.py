monthly_backtest: find features once per product pair and month

Symptom: The backtest shuffled about twelve times as much data as it read.
Evidence: Over 0.10 GB it wrote 1193 MB and read 1222 MB of shuffle. Most came from exact percentiles over a copy of the history for every later month, and from joining features to a copy of every order for every later month.
Fix: Percentiles are worked out only for months before which a product pair has new history, and hold until the next such month. All features and codes are found per pair and month; the orders are joined to them once, at the end.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1959 -> 1363 s, shuffle 10.55 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 671 -> 289 MB; at 6 GB of input CPU 10426 -> 5174 s, shuffle 58.94 -> 29.27 GB, spill 6.15 -> 2.81 GB, read 5.27 -> 5.27 GB, longest task 115 -> 28 s, peak JVM execution memory of a task 1476 -> 805 MB; with hot keys, at 1 GB of input CPU 2153 -> 1549 s, shuffle 9.47 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 671 -> 285 MB.

@@ -2,9 +2,10 @@
 
 For each month, the features of all rows are those that were known when it began: changeover percentiles and
 historic stop times from earlier orders only, and codes, means and deviations from the training rows only. All
-months are worked on in one plan, keyed by ``as_of``, the first day of the month that is predicted. Ridge
-regression needs only sums over the training rows, which the tasks add up; what is left to solve is one small
-system of equations per month.
+months are worked on in one plan, keyed by ``as_of``, the first day of the month that is predicted. Apart from an
+order's own quantity and line, they depend on the two products of a changeover alone, so they are found once per
+pair and month and then joined to the orders. Ridge regression needs only sums over the training rows, which the
+tasks add up; what is left to solve is one small system of equations per month.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linepulse.models.design import clip_prediction
@@ -29,20 +30,39 @@ def month_of(time: Column) -> Column:
     return F.trunc(time, "month")
 
 
-def features_as_of(rows: DataFrame, history: DataFrame, months: list) -> DataFrame:
-    """``rows`` (with ``month``) once for each of ``months`` from their own on, with the features known then.
+def _percentiles_at_changes(history: DataFrame) -> DataFrame:
+    """Low percentiles per product pair as of each month before which the pair has new history.
 
-    ``is_test`` marks those of the month itself.
+    ``history`` has ``known``, the first month that may use a row. Months in between would repeat the month before.
+    """
+    from_then_on = Window.partitionBy(*changeover.PAIR).orderBy(F.desc("known"))
+    changes = (history.select(*changeover.PAIR, "known").distinct()
+               .withColumn("as_of", F.collect_list("known").over(from_then_on)))
+    past = history.join(changes, [*changeover.PAIR, "known"]).withColumn("as_of", F.explode("as_of"))
+    return changeover.changeover_percentiles(past, (0.1,), AS_OF)
+
+
+def features_as_of(pairs: DataFrame, history: DataFrame, months: list) -> DataFrame:
+    """``pairs`` of products (with ``month``, their first) once for each of ``months`` from their own on, with the
+    features known then.
+
+    ``is_test`` marks those of the month itself, which no earlier order has.
     """
     listed = F.array(*[F.lit(m) for m in months])
-    past = history.withColumn("as_of", F.explode(F.filter(listed, lambda m: m > month_of(F.col("start_time")))))
-    pairs = changeover.changeover_percentiles(past, (0.1,), AS_OF)
-    stops = changeover.historic_stop_times(past, AS_OF)
-    known = prepare.CHANGEOVER_FEATURES + prepare.HISTORIC_FEATURES
-    out = (rows.drop(*known).withColumn("as_of", F.explode(F.filter(listed, lambda m: m >= F.col("month"))))
-           .withColumn("is_test", F.col("as_of") == F.col("month"))
-           .join(pairs, [*AS_OF, *changeover.PAIR], "left").join(stops, [*AS_OF, "product_code"], "left"))
-    return out.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in known})
+    past = history.withColumn("later", F.filter(listed, lambda m: m > month_of(F.col("start_time"))))
+    stops = changeover.historic_stop_times(past.withColumn("as_of", F.explode("later")), AS_OF)
+    changes = _percentiles_at_changes(past.withColumn("known", F.array_min("later")).where("known is not null"))
+    # each change holds until the pair's next one; the pair's own first month is there too, in case history starts later
+    both = changes.unionByName(pairs.withColumn("as_of", F.col("month")), allowMissingColumns=True)
+    pair = Window.partitionBy(*changeover.PAIR)
+    so_far = pair.orderBy("as_of")
+    held = both.select(*changeover.PAIR, F.min("month").over(pair).alias("month"), F.col("as_of").alias("since"),
+                       F.lead("as_of").over(so_far).alias("until"),
+                       *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in prepare.CHANGEOVER_FEATURES])
+    valid = F.filter(listed, lambda m: (m >= F.col("month")) & (m >= F.col("since")) & (F.isnull("until") | (m < F.col("until"))))
+    out = (held.withColumn("as_of", F.explode(valid)).withColumn("is_test", F.col("as_of") == F.col("month"))
+           .drop("month", "since", "until").join(stops, [*AS_OF, "product_code"], "left"))
+    return out.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in prepare.CHANGEOVER_FEATURES + prepare.HISTORIC_FEATURES})
 
 
 def _with_codes(rows: DataFrame) -> DataFrame:
@@ -55,6 +75,14 @@ def _with_codes(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _by_month(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Each of ``rows`` once for each month from its own on, with its pair's features ``known`` then."""
+    own = rows.select("month", "line", "order_quantity", *prepare.TARGETS, *[F.col(c).alias(f"__{c}") for c in changeover.PAIR])
+    same_pair = [F.col(f"__{c}").eqNullSafe(F.col(c)) for c in changeover.PAIR]
+    return (own.join(known.drop("is_test"), same_pair).where(F.col("as_of") >= F.col("month"))
+            .withColumn("is_test", F.col("as_of") == F.col("month")).drop("month", *changeover.PAIR, *[f"__{c}" for c in changeover.PAIR]))
+
+
 def _inputs(rows: DataFrame, lines: list[str]) -> DataFrame:
     """(``as_of``, ``is_test``, ``x``, ``y``): scaled features with line indicators, and all targets."""
     filled = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in prepare.NUMERIC_FEATURES}
@@ -95,8 +123,8 @@ def ridge_by_month(train: DataFrame, alpha: float) -> DataFrame:
 def monthly_backtest(training: DataFrame, history: DataFrame, predecessors: DataFrame, alpha: float = 1.0) -> DataFrame:
     """(``month``, ``target``, ``train_rows``, ``test_rows``, ``rmse``, ``baseline_rmse``) for every month but the first.
 
-    The baseline always predicts the mean of the training rows. Each row of the history is read once for each
-    later month, so the work grows with the number of months.
+    The baseline always predicts the mean of the training rows. Each row is fitted or tested once for each later
+    month, so the work grows with the number of months.
     """
     rows = cut_lineage(training.join(
         predecessors.select(*prepare.ROW_KEY, month_of(F.col("start_time")).alias("month")), prepare.ROW_KEY))
@@ -105,7 +133,9 @@ def monthly_backtest(training: DataFrame, history: DataFrame, predecessors: Data
     schema = "month date, target string, train_rows long, test_rows long, rmse double, baseline_rmse double"
     if not months:
         return training.sparkSession.createDataFrame([], schema)
-    inputs = cut_lineage(_inputs(_with_codes(cut_lineage(features_as_of(rows, history, months))), lines))
+    pairs = rows.groupBy(*changeover.PAIR).agg(F.min("month").alias("month"))
+    known = _with_codes(cut_lineage(features_as_of(pairs, history, months)))
+    inputs = cut_lineage(_inputs(cut_lineage(_by_month(rows, known)), lines))
     models = cut_lineage(ridge_by_month(inputs.where("not is_test"), alpha))
     scored = inputs.where("is_test").join(bounded_broadcast(models), "as_of")
     one = F.array_append("x", F.lit(1.0))

@@ -1,5 +1,6 @@
 """Monthly backtest: the past alone decides, and each month equals a fit made for it by hand."""
 
+import datetime
 import math
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linepulse.models import backtest
-from linepulse.operators import prepare
+from linepulse.operators import changeover, prepare
 from linepulse.plans.training import ModelJobs
 
 
@@ -68,3 +69,42 @@ def test_a_month_equals_a_fit_by_hand(jobs, whole):
         assert (got["train_rows"], got["test_rows"]) == (len(train), len(test))
         assert got["rmse"] == pytest.approx(math.sqrt(((test[target] - predicted) ** 2).mean()), rel=1e-6)
         assert got["baseline_rmse"] == pytest.approx(math.sqrt(((test[target] - train[target].mean()) ** 2).mean()), rel=1e-6)
+
+
+def day(month, date=1):
+    return datetime.date(2024, month, date)
+
+
+def test_percentiles_hold_until_a_pair_has_new_history(spark, monkeypatch):
+    read = []
+    whole_history = changeover.changeover_percentiles
+
+    def counted(history, *args):
+        read.append(history.count())
+        return whole_history(history, *args)
+
+    monkeypatch.setattr(changeover, "changeover_percentiles", counted)
+    stops = [f"{s}_{kind}" for s in ("co", "pe", "se") for kind in ("c", "h")]
+    history = spark.createDataFrame([("a", "b", day(1, 9), *[2.0] * 6), ("a", "b", day(4, 9), *[12.0] * 6), ("c", "b", day(6, 9), *[5.0] * 6)],
+                                    ["previous_product_code", "product_code", "start_time", *stops])
+    pairs = spark.createDataFrame([("a", "b", day(2)), ("c", "b", day(5)), (None, "b", day(5)), ("a", "new", day(6))],
+                                  "previous_product_code string, product_code string, month date")
+    got = {(r["previous_product_code"], r["product_code"], r["as_of"].month): (r["is_test"], r["p10_co"], r["avg_co"])
+           for r in backtest.features_as_of(pairs, history, [day(m) for m in range(2, 7)]).collect()}
+    assert got == {("a", "b", 2): (True, 2.0, 2.0), ("a", "b", 3): (False, 2.0, 2.0), ("a", "b", 4): (False, 2.0, 2.0),
+                   ("a", "b", 5): (False, 3.0, 7.0), ("a", "b", 6): (False, 3.0, 7.0),
+                   ("c", "b", 5): (True, 0.0, 7.0), ("c", "b", 6): (False, 0.0, 7.0),
+                   (None, "b", 5): (True, 0.0, 7.0), (None, "b", 6): (False, 0.0, 7.0), ("a", "new", 6): (True, 0.0, 0.0)}
+    assert read == [3]  # the first order counts as of February and May, the second as of May, not once for every month
+
+
+def test_repeated_orders_and_unknown_predecessors_count(spark):
+    rows = [("o1", "b", "l1", "a", 1), ("o2", "b", "l1", None, 1), ("o3", "b", "l2", "a", 2), ("o3", "b", "l2", "a", 2), ("o4", "b", "l1", None, 3)]
+    numbers = [c for c in prepare.TRAINING_COLUMNS if c not in (*prepare.ROW_KEY, "previous_product_code")]
+    training = spark.createDataFrame([(*r[:4], *[0.5 + i] * len(numbers)) for i, r in enumerate(rows)],
+                                     [*prepare.ROW_KEY, "previous_product_code", *numbers])
+    starts = spark.createDataFrame(sorted({(*r[:3], day(r[4], 5)) for r in rows}), [*prepare.ROW_KEY, "start_time"])
+    stops = [f"{s}_{kind}" for s in ("co", "pe", "se") for kind in ("c", "h")]
+    history = training.where("previous_product_code is not null").join(starts, prepare.ROW_KEY).withColumns({c: F.lit(1.0) for c in stops})
+    got = {(r["month"].month, r["train_rows"], r["test_rows"]) for r in backtest.monthly_backtest(training, history, starts).collect()}
+    assert got == {(2, 2, 2), (3, 4, 1)}
