@@ -26,7 +26,7 @@ def test_stop_hours_agree_where_direct_has_rows(spark, odd_root):
     assert_same_rows(shared.join(direct.select("order_code"), "order_code", "left_semi"), direct.toPandas())
 
 
-@pytest.mark.parametrize("search,trials", [("grid_search", "grid_search")])
+@pytest.mark.parametrize("search,trials", [("grid_search", "grid_search"), ("custom_metric_search", "metric_search")])
 def test_searches_build_training_rows_without_reading_machine_data_again(spark, odd_root, monkeypatch, search, trials):
     files, whole = [], prepare.training_set
 
